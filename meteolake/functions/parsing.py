@@ -35,7 +35,7 @@ def decimal_comma_to_double(c: Column) -> Column:
 
 def text_to_date(c: Column) -> Column:
     """``yyyy-M-d`` text -> date; impossible dates and other layouts -> NULL."""
-    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, F.lit("yyyy-M-d")))
+    return F.when(c.rlike(DATE_PATTERN), F.try_to_date(c, "yyyy-M-d"))
 
 
 def text_to_timestamp_ntz(c: Column) -> Column:
