@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meteolake.functions.names import spanish_month_name
 from meteolake.operators import describe, distributions, summaries
-from meteolake.operators.dimensions import code_to_int, provinces_in_community, typed_provinces
+from meteolake.operators.dimensions import code_to_int, province_hierarchy, provinces_in_community, typed_provinces
 from meteolake.operators.filters import calendar_condition, observations_in_period
 from meteolake.sources.tables import read_table
 
@@ -52,6 +52,11 @@ def busiest_province_community(spark: SparkSession, data_dir: str) -> str | None
     return top[0]["community"] if top else None
 
 
+def run_province_hierarchy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every province with its community, in Spanish name order."""
+    return province_hierarchy(read_table(spark, data_dir, "provinces"), read_table(spark, data_dir, "communities"))
+
+
 def run_provinces_in_community(spark: SparkSession, data_dir: str, community=BUSIEST) -> DataFrame:
     """Provinces of one community (default: the community of the busiest province)."""
     if community is BUSIEST:
