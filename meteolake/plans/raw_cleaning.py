@@ -11,14 +11,15 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meteolake.functions.names import title_case
 from meteolake.functions.parsing import decimal_comma_to_double, text_to_date, text_to_timestamp_ntz
 from meteolake.operators import cleaning, gaps
 from meteolake.operators.dimensions import canonicalize, resolve_codes, typed_provinces
-from meteolake.operators.ordering import assign_row_ids
+from meteolake.operators.ordering import group_offsets
+from meteolake.operators.common import broadcast_checked
 from meteolake.schemas import CLEAN, MEASURES
 from meteolake.session import work_dir
 from meteolake.sources.tables import read_table
@@ -35,9 +36,13 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_series(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """Plausibility-checked rows that belong to a series: a station and a parseable date.
 
-    ``extracted_at`` stays text here; it orders rows within a day.
+    The raw rows are hash-partitioned by station first.  The series windows need
+    exactly that partitioning, so this is the job's only exchange, and the text
+    parsing runs after it, spread over all shuffle partitions instead of the scan
+    tasks.  ``extracted_at`` stays text here; it orders rows within a day.
     """
-    parsed = cleaning.plausibility_nulls(cleaning.parse_numbers(raw, MEASURES))
+    by_station = raw.repartition("station_id")
+    parsed = cleaning.plausibility_nulls(cleaning.parse_numbers(by_station, MEASURES))
     return parsed.select(
         "station_id", text_to_date(F.col("date")).alias("date"), "extracted_at", "batch_id",
         *extra, *MEASURES,
@@ -49,31 +54,51 @@ def province_spellings(raw: DataFrame) -> DataFrame:
     return raw.where(F.col("province").isNotNull()).groupBy("province").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def clean_observations(raw: DataFrame, aliases: DataFrame, with_row_id: bool = True) -> DataFrame:
-    """Raw landed text -> the typed, plausibility-checked, gap-filled clean table.
+def clean_rows(raw: DataFrame, aliases: DataFrame) -> DataFrame:
+    """The clean table without row ids, plus ``_rn``: the row's 1-based number within its station.
 
     Rows without a station or a parseable date are dropped, gaps are filled per
     station, rows whose mean temperature is still missing are dropped, a missing
-    precipitation becomes 0, the province gets its canonical name, and rows are
-    numbered 1..N in (station, date, extraction time, run) order.
+    precipitation becomes 0 and the province gets its canonical name.
     """
     series = station_series(raw, ("station_name", "province", "altitude"))
-    filled = gaps.impute(series)
-    kept = (filled.where(F.col("temp_mean").isNotNull())
-            .withColumn("precip", F.coalesce(F.col("precip"), F.lit(0.0))))
-    named = canonicalize(kept, aliases, "province", "canonical")
-    typed = named.select(
+    filled = gaps.impute(series, position="_pos")
+    kept = F.col("temp_mean").isNotNull()
+    running = Window.partitionBy("station_id").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = filled.withColumn("_rn", F.sum(kept.cast("long")).over(running)).where(kept)
+    numbered = numbered.withColumn("precip", F.coalesce(F.col("precip"), F.lit(0.0)))
+    named = canonicalize(numbered, aliases, "province", "canonical")
+    return named.select(
         "batch_id", "station_id", "station_name", F.col("canonical").alias("province"),
         decimal_comma_to_double(F.col("altitude")).alias("altitude"), "date",
         "temp_min", "temp_max", "temp_mean", "precip", "wind_mean", "gust", "humidity",
-        text_to_timestamp_ntz(F.col("extracted_at")).alias("extracted_at"),
-        F.col("extracted_at").alias("_extracted_text"),
+        text_to_timestamp_ntz(F.col("extracted_at")).alias("extracted_at"), "_rn",
     )
+
+
+def number_rows(rows: DataFrame) -> DataFrame:
+    """Turn per-station numbers ``_rn`` into row ids 1..N in (station, series order) order.
+
+    Each station's offset is the number of rows of all stations that sort before
+    it; the offsets table has one row per station and is broadcast after a size check.
+    """
+    counts = rows.groupBy("station_id").agg(F.max("_rn").alias("_n"))
+    offsets = broadcast_checked(group_offsets(counts, "station_id"))
+    numbered = rows.join(offsets, "station_id")
+    return numbered.withColumn("row_id", (F.col("_offset") + F.col("_rn")).cast("bigint"))
+
+
+def clean_observations(raw: DataFrame, aliases: DataFrame, with_row_id: bool = True) -> DataFrame:
+    """Raw landed text -> the typed, plausibility-checked, gap-filled clean table.
+
+    Rows are numbered 1..N in (station, date, extraction time, run) order.  This
+    lazy form recomputes the gap filling for the row numbering; the cleaning job
+    (``write_clean_table``) stages the filled rows once instead.
+    """
+    rows = clean_rows(raw, aliases)
     if not with_row_id:
-        return typed.drop("_extracted_text")
-    order = [F.col(c).asc_nulls_first() for c in ("date", "_extracted_text", "batch_id", *MEASURES)]
-    numbered = assign_row_ids(typed, "station_id", order)
-    return numbered.select(*[f.name for f in CLEAN.fields])
+        return rows.drop("_rn")
+    return number_rows(rows).select(*[f.name for f in CLEAN.fields])
 
 
 @dataclass
@@ -87,11 +112,15 @@ class CleanReport:
 def write_clean_table(spark: SparkSession, raw: DataFrame, aliases: DataFrame, target: str) -> tuple[DataFrame, CleanReport]:
     """Run the cleaning job and write the clean table to ``target``, replacing what was there.
 
-    Returns the written table (read back, so later steps never recompute the job)
+    The filled rows are staged once under the checkpoint root; the per-station
+    counts and the final numbered table are then read from the staged copy, so
+    the gap filling runs a single time.  Returns the written table (read back)
     and the counts of rows read, dropped and written.
     """
-    clean = clean_observations(raw, aliases)
-    clean.write.mode("overwrite").parquet(target)
+    staging = work_dir(spark, "clean-staging")
+    clean_rows(raw, aliases).write.mode("overwrite").parquet(staging)
+    staged = spark.read.parquet(staging)
+    number_rows(staged).select(*[f.name for f in CLEAN.fields]).write.mode("overwrite").parquet(target)
     written = spark.read.schema(CLEAN).parquet(target)
     rows_read = raw.count()
     rows_written = written.count()
