@@ -1,0 +1,40 @@
+"""Column-shape helpers: conform a frame to a layout, union landing batches, sort series."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from meteolake.operators.summaries import SUMMARY_METRICS
+
+
+def conform_columns(df: DataFrame, mapping: Mapping[str, str], required: Sequence[str] = ()) -> DataFrame:
+    """Select and rename columns (``{source: target}``) in mapping order; fail if a required source is absent."""
+    missing = [c for c in (required or mapping.keys()) if c not in df.columns]
+    if missing:
+        raise ValueError(f"input lacks required columns: {missing}")
+    return df.select(*[F.col(src).alias(dst) for src, dst in mapping.items() if src in df.columns])
+
+
+def union_batches(*dfs: DataFrame) -> DataFrame:
+    """Concatenate batches by column name, keeping duplicates; columns missing from a batch become NULL."""
+    out = dfs[0]
+    for df in dfs[1:]:
+        out = out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
+def sort_observations(df: DataFrame, keys: Sequence[str] = ("station_id", "date")) -> DataFrame:
+    """Ascending sort by the keys with missing values last."""
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+
+
+def select_metric(summary: DataFrame, metric: str) -> DataFrame:
+    """One summary metric per province, with its unit, as (province_code, province, metric, unit, value)."""
+    units = dict(SUMMARY_METRICS)
+    if metric not in units:
+        raise ValueError(f"unknown metric {metric!r}; choose one of {sorted(units)}")
+    return summary.select("province_code", "province", F.lit(metric).alias("metric"), F.lit(units[metric]).alias("unit"),
+                          F.col(metric).cast("double").alias("value"))
