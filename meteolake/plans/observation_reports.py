@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 
 from meteolake.functions.names import spanish_month_name
 from meteolake.operators import describe, distributions, summaries
+from meteolake.operators.density import density_outliers
+from meteolake.operators.forecast import province_forecast, station_forecast
 from meteolake.operators.dimensions import code_to_int, province_hierarchy, provinces_in_community, typed_provinces
 from meteolake.operators.filters import calendar_condition, observations_in_period
 from meteolake.sources.tables import read_table
@@ -251,3 +253,17 @@ def run_province_box_stats(spark: SparkSession, data_dir: str, col: str = "temp_
     """Box-plot numbers per province for one year."""
     facts = _facts(spark, data_dir).where(calendar_condition("date", [year], None))
     return distributions.box_stats(facts, col, ("province_code",), k)
+
+
+def run_forecast_temperature(spark: SparkSession, data_dir: str, col: str = "temp_mean", horizon: int = 7,
+                             damping: float = 0.7, per: str = "station") -> DataFrame:
+    """Daily forecast of one measure for the days after each station's (or province's) history."""
+    facts = _facts(spark, data_dir)
+    if per == "province":
+        return province_forecast(facts, col, horizon, damping)
+    return station_forecast(facts, col, horizon, damping)
+
+
+def run_density_outliers(spark: SparkSession, data_dir: str, eps: float = 0.25, min_points: int = 5) -> DataFrame:
+    """Station-days in sparse regions of the (temp_mean, temp_min, temp_max) space."""
+    return density_outliers(_facts(spark, data_dir), eps=eps, min_points=min_points)
