@@ -38,3 +38,33 @@ def select_metric(summary: DataFrame, metric: str) -> DataFrame:
         raise ValueError(f"unknown metric {metric!r}; choose one of {sorted(units)}")
     return summary.select("province_code", "province", F.lit(metric).alias("metric"), F.lit(units[metric]).alias("unit"),
                           F.col(metric).cast("double").alias("value"))
+
+
+def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Drop rows with a NULL in any of ``cols``."""
+    return df.dropna(how="any", subset=list(cols))
+
+
+def fill_constant(df: DataFrame, values: Mapping[str, object]) -> DataFrame:
+    """Fill remaining NULLs with constants per column (for example precipitation 0)."""
+    return df.fillna(dict(values))
+
+
+def add_calendar(df: DataFrame, date_col: str = "date") -> DataFrame:
+    """Add ``year``, ``month`` and the Spanish ``month_name`` of a date column."""
+    from meteolake.functions.names import spanish_month_name
+
+    return df.withColumns({
+        "year": F.year(date_col), "month": F.month(date_col),
+        "month_name": spanish_month_name(F.month(date_col)),
+    })
+
+
+def convert_units(df: DataFrame, factors: Mapping[str, float]) -> DataFrame:
+    """Multiply columns by unit factors (for example a gust mean in m/s by 3.6 for km/h)."""
+    return df.withColumns({c: F.col(c) * F.lit(f) for c, f in factors.items()})
+
+
+def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Distinct combinations of ``cols`` (landed stations, years present, months with data)."""
+    return df.select(*cols).distinct()

@@ -92,3 +92,8 @@ def provinces_in_community(provinces: DataFrame, communities: DataFrame,
     return typed.join(broadcast_checked(chosen.select("community_code")), "community_code", "left_semi").select(
         "province_code", "province"
     )
+
+
+def join_provinces(facts: DataFrame, provinces_typed: DataFrame) -> DataFrame:
+    """Facts with their province name; facts with a NULL or unknown code drop out (inner join)."""
+    return facts.join(broadcast_checked(provinces_typed.select("province_code", "province")), "province_code", "inner")
