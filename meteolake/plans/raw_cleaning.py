@@ -61,8 +61,10 @@ def clean_rows(raw: DataFrame, aliases: DataFrame) -> DataFrame:
     station, rows whose mean temperature is still missing are dropped, a missing
     precipitation becomes 0 and the province gets its canonical name.
     """
-    series = station_series(raw, ("station_name", "province", "altitude"))
-    filled = gaps.impute(series, position="_pos")
+    carried = ("station_name", "province", "altitude")
+    series = station_series(raw, carried)
+    # Rows equal on date, extraction time and run are ordered by every column they carry.
+    filled = gaps.impute(series, position="_pos", tiebreak=(*MEASURES, *carried))
     kept = F.col("temp_mean").isNotNull()
     running = Window.partitionBy("station_id").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
     numbered = filled.withColumn("_rn", F.sum(kept.cast("long")).over(running)).where(kept)
