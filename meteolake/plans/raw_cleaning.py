@@ -19,7 +19,6 @@ from meteolake.functions.parsing import decimal_comma_to_double, text_to_date, t
 from meteolake.operators import cleaning, gaps
 from meteolake.operators.dimensions import canonicalize, resolve_codes, typed_provinces
 from meteolake.operators.ordering import group_offsets
-from meteolake.operators.common import broadcast_checked
 from meteolake.schemas import CLEAN, MEASURES
 from meteolake.session import work_dir
 from meteolake.sources.tables import read_table
@@ -33,73 +32,92 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "readings")
 
 
-def station_series(raw: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def series_tiebreak(extra: tuple[str, ...] = ()) -> list[str]:
+    """Columns that order series rows equal on date, extraction time and run: their raw texts."""
+    return [f"_raw_{c}" for c in (*MEASURES, *extra)]
+
+
+def station_series(raw: DataFrame, extra: tuple[str, ...] = (), hot_rows: int = gaps.HOT_SERIES_ROWS,
+                   chunks: int | None = None) -> gaps.SplitSeries:
     """Plausibility-checked rows that belong to a series: a station and a parseable date.
 
-    The raw rows are hash-partitioned by station first.  The series windows need
-    exactly that partitioning, so this is the job's only exchange, and the text
-    parsing runs after it, spread over all shuffle partitions instead of the scan
-    tasks.  ``extracted_at`` stays text here; it orders rows within a day.
+    Rows are routed by ``gaps.split_series``: ordinary stations are hash-partitioned
+    by station (the exchange their windows need) and hot ones cut into ordered
+    chunks.  The measure text is parsed after that step, so parsing is spread
+    over all partitions.  ``extracted_at`` stays text; it orders rows within a
+    day.  The raw texts of the measures and of ``extra`` columns stay as
+    ``_raw_*`` to break remaining ties.
     """
-    by_station = raw.repartition("station_id")
-    parsed = cleaning.plausibility_nulls(cleaning.parse_numbers(by_station, MEASURES))
-    return parsed.select(
+    text_cols = (*MEASURES, *extra)
+    base = raw.select(
         "station_id", text_to_date(F.col("date")).alias("date"), "extracted_at", "batch_id",
-        *extra, *MEASURES,
+        *[F.col(c).alias(f"_raw_{c}") for c in text_cols],
     ).where(F.col("station_id").isNotNull() & F.col("date").isNotNull())
 
+    def parse(rows: DataFrame) -> DataFrame:
+        parsed = rows.withColumns({m: decimal_comma_to_double(F.col(f"_raw_{m}")) for m in MEASURES})
+        return cleaning.plausibility_nulls(parsed).withColumns({c: F.col(f"_raw_{c}") for c in extra})
+
+    sort = [*gaps.SERIES_ORDER, *series_tiebreak(extra)]
+    return gaps.split_series(base, gaps.SERIES_KEYS, sort, hot_rows, chunks, parse)
+
 
 def province_spellings(raw: DataFrame) -> DataFrame:
     """Distinct non-NULL raw province texts with their row counts (aggregated map-side)."""
     return raw.where(F.col("province").isNotNull()).groupBy("province").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def clean_rows(raw: DataFrame, aliases: DataFrame) -> DataFrame:
-    """The clean table without row ids, plus ``_rn``: the row's 1-based number within its station.
+CARRIED = ("station_name", "province", "altitude")
+
+
+def clean_rows(raw: DataFrame, aliases: DataFrame, hot_rows: int = gaps.HOT_SERIES_ROWS,
+               chunks: int | None = None) -> DataFrame:
+    """The clean table without row ids, plus ``_chunk`` and ``_rk`` (the row's number within its chunk).
 
     Rows without a station or a parseable date are dropped, gaps are filled per
     station, rows whose mean temperature is still missing are dropped, a missing
     precipitation becomes 0 and the province gets its canonical name.
     """
-    carried = ("station_name", "province", "altitude")
-    series = station_series(raw, carried)
-    # Rows equal on date, extraction time and run are ordered by every column they carry.
-    filled = gaps.impute(series, position="_pos", tiebreak=(*MEASURES, *carried))
+    series = station_series(raw, CARRIED, hot_rows, chunks)
+    filled = gaps.impute(series, tiebreak=series_tiebreak(CARRIED), keep=("_chunk", "_lpos"))
     kept = F.col("temp_mean").isNotNull()
-    running = Window.partitionBy("station_id").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = filled.withColumn("_rn", F.sum(kept.cast("long")).over(running)).where(kept)
+    running = Window.partitionBy("station_id", "_chunk").orderBy("_lpos").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = filled.withColumn("_rk", F.sum(kept.cast("long")).over(running)).where(kept)
     numbered = numbered.withColumn("precip", F.coalesce(F.col("precip"), F.lit(0.0)))
     named = canonicalize(numbered, aliases, "province", "canonical")
     return named.select(
         "batch_id", "station_id", "station_name", F.col("canonical").alias("province"),
         decimal_comma_to_double(F.col("altitude")).alias("altitude"), "date",
         "temp_min", "temp_max", "temp_mean", "precip", "wind_mean", "gust", "humidity",
-        text_to_timestamp_ntz(F.col("extracted_at")).alias("extracted_at"), "_rn",
+        text_to_timestamp_ntz(F.col("extracted_at")).alias("extracted_at"), "_chunk", "_rk",
     )
 
 
 def number_rows(rows: DataFrame) -> DataFrame:
-    """Turn per-station numbers ``_rn`` into row ids 1..N in (station, series order) order.
+    """Turn per-chunk numbers ``_rk`` into row ids 1..N in (station, series order) order.
 
-    Each station's offset is the number of rows of all stations that sort before
-    it; the offsets table has one row per station and is broadcast after a size check.
+    (station, chunk) pairs sort in series order, so a row's id is its number in
+    its chunk plus the rows of every pair that sorts before; those offsets come
+    from a table with one row per pair.
     """
-    counts = rows.groupBy("station_id").agg(F.max("_rn").alias("_n"))
-    offsets = broadcast_checked(group_offsets(counts, "station_id"))
-    numbered = rows.join(offsets, "station_id")
-    return numbered.withColumn("row_id", (F.col("_offset") + F.col("_rn")).cast("bigint"))
+    keys = ["station_id", "_chunk"]
+    counts = rows.groupBy(*keys).agg(F.max("_rk").alias("_n"))
+    offsets = group_offsets(counts, keys)
+    numbered = rows.join(offsets, keys)
+    return numbered.withColumn("row_id", (F.col("_offset") + F.col("_rk")).cast("bigint"))
 
 
-def clean_observations(raw: DataFrame, aliases: DataFrame, with_row_id: bool = True) -> DataFrame:
+def clean_observations(raw: DataFrame, aliases: DataFrame, with_row_id: bool = True,
+                       hot_rows: int = gaps.HOT_SERIES_ROWS, chunks: int | None = None) -> DataFrame:
     """Raw landed text -> the typed, plausibility-checked, gap-filled clean table.
 
     Rows are numbered 1..N in (station, date, extraction time, run) order.  This
     lazy form recomputes the gap filling for the row numbering; the cleaning job
     (``write_clean_table``) stages the filled rows once instead.
     """
-    rows = clean_rows(raw, aliases)
+    rows = clean_rows(raw, aliases, hot_rows, chunks)
     if not with_row_id:
-        return rows.drop("_rn")
+        return rows.drop("_chunk", "_rk")
     return number_rows(rows).select(*[f.name for f in CLEAN.fields])
 
 
@@ -111,7 +129,8 @@ class CleanReport:
     path: str
 
 
-def write_clean_table(spark: SparkSession, raw: DataFrame, aliases: DataFrame, target: str) -> tuple[DataFrame, CleanReport]:
+def write_clean_table(spark: SparkSession, raw: DataFrame, aliases: DataFrame, target: str,
+                      hot_rows: int = gaps.HOT_SERIES_ROWS) -> tuple[DataFrame, CleanReport]:
     """Run the cleaning job and write the clean table to ``target``, replacing what was there.
 
     The filled rows are staged once under the checkpoint root; the per-station
@@ -120,7 +139,7 @@ def write_clean_table(spark: SparkSession, raw: DataFrame, aliases: DataFrame, t
     and the counts of rows read, dropped and written.
     """
     staging = work_dir(spark, "clean-staging")
-    clean_rows(raw, aliases).write.mode("overwrite").parquet(staging)
+    clean_rows(raw, aliases, hot_rows).write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
     number_rows(staged).select(*[f.name for f in CLEAN.fields]).write.mode("overwrite").parquet(target)
     written = spark.read.schema(CLEAN).parquet(target)
@@ -132,11 +151,12 @@ def write_clean_table(spark: SparkSession, raw: DataFrame, aliases: DataFrame, t
     return written, report
 
 
-def run_clean_observations(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def run_clean_observations(spark: SparkSession, data_dir: str, target: str | None = None,
+                           hot_rows: int = gaps.HOT_SERIES_ROWS) -> DataFrame:
     """Clean the landed raw table into a fresh clean table; returns the written rows."""
     target = target or work_dir(spark, "clean")
     written, _ = write_clean_table(spark, _readings(spark, data_dir),
-                                   read_table(spark, data_dir, "province_aliases"), target)
+                                   read_table(spark, data_dir, "province_aliases"), target, hot_rows)
     return written
 
 
@@ -176,14 +196,16 @@ def run_resolve_province_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.select("province", "canonical", "province_code", "n_rows")
 
 
-def run_missing_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_missing_runs(spark: SparkSession, data_dir: str, hot_rows: int = gaps.HOT_SERIES_ROWS) -> DataFrame:
     """Every maximal run of missing values per station and measure."""
-    return gaps.null_runs(station_series(_readings(spark, data_dir)))
+    return gaps.null_runs(station_series(_readings(spark, data_dir), hot_rows=hot_rows), tiebreak=series_tiebreak())
 
 
-def run_impute_by_station(spark: SparkSession, data_dir: str, max_run: int = 3) -> DataFrame:
+def run_impute_by_station(spark: SparkSession, data_dir: str, max_run: int = 3,
+                          hot_rows: int = gaps.HOT_SERIES_ROWS) -> DataFrame:
     """Station series with short gaps filled by the median and longer ones interpolated."""
-    filled = gaps.impute(station_series(_readings(spark, data_dir)), max_run=max_run)
+    series = station_series(_readings(spark, data_dir), hot_rows=hot_rows)
+    filled = gaps.impute(series, max_run=max_run, tiebreak=series_tiebreak())
     return filled.select("station_id", "date", "extracted_at", "batch_id", *MEASURES)
 
 

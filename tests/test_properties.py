@@ -65,8 +65,11 @@ def _frame(spark, series):
        max_run=st.sampled_from([0, 3]))
 def test_impute_matches_reference_and_ignores_partitioning(spark, a, b, max_run):
     df = _frame(spark, {"A": a, "B": b})
-    for variant in (df, df.repartition(3), df.coalesce(1)):
-        out = gaps.impute(variant, max_run=max_run).orderBy("station_id", "date").collect()
+    # The window path, and hot series split over one, three or eight ordered chunks, must fill identically.
+    variants = ((df, None, None), (df, 8, 0), (df.repartition(3), 3, 0), (df.coalesce(1), 1, 0))
+    for variant, chunks, hot_rows in variants:
+        kwargs = {} if hot_rows is None else {"chunks": chunks, "hot_rows": hot_rows}
+        out = gaps.impute(variant, max_run=max_run, **kwargs).orderBy("station_id", "date").collect()
         got = {"A": [r["temp_mean"] for r in out if r["station_id"] == "A"],
                "B": [r["temp_mean"] for r in out if r["station_id"] == "B"]}
         for s, values in (("A", a), ("B", b)):
@@ -97,3 +100,22 @@ def test_histogram_counts_sum_to_values(spark, values):
     bins = distributions.tukey_histogram(df).collect()
     assert len(bins) == 29
     assert sum(r["normal"] + r["outliers"] for r in bins) == len(values)
+
+
+@SETTINGS
+@given(values=st.lists(value, min_size=1, max_size=30), chunks=st.integers(min_value=1, max_value=6))
+def test_missing_runs_match_reference(spark, values, chunks):
+    df = _frame(spark, {"A": values})
+    runs = gaps.null_runs(df, ["temp_mean"], chunks=chunks, hot_rows=0).collect()
+    want = []
+    i = 0
+    while i < len(values):
+        if values[i] is None:
+            j = i
+            while j < len(values) and values[j] is None:
+                j += 1
+            want.append(j - i)
+            i = j
+        else:
+            i += 1
+    assert sorted(r["run_rows"] for r in runs) == sorted(want)

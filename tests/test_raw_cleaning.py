@@ -38,3 +38,12 @@ def test_clean_row_ids_are_gapless(spark, small_dir):
 def test_clean_keeps_required_values(spark, small_dir):
     clean = R.run_clean_observations(spark, small_dir)
     assert clean.where("temp_mean IS NULL OR precip IS NULL OR station_id IS NULL OR date IS NULL").count() == 0
+
+
+@pytest.mark.parametrize("hot_rows", [0, 1000])
+def test_hot_station_path_gives_the_same_tables(spark, medium_dir, hot_rows):
+    # hot_rows=0 sends every station through the chunked path; 1000 mixes both paths.
+    for name, run in (("clean_observations", R.run_clean_observations), ("impute_by_station", R.run_impute_by_station),
+                      ("missing_runs", R.run_missing_runs)):
+        got = run(spark, medium_dir, hot_rows=hot_rows).collect()
+        assert_same_rows(got, duck_rows(medium_dir, sql_text("meteolake.plans", name)))
