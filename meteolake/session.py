@@ -49,12 +49,18 @@ def build_session(
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the session's checkpoint folder, choosing a scratch one only if unset."""
+    """Return the session's checkpoint folder, choosing a scratch one only on a local master.
+
+    On a cluster a machine-local folder would be lost with its executor, so an
+    unset ``spark.checkpoint.dir`` is an error there.
+    """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get(_CHECKPOINT_KEY, None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to shared storage: jobs checkpoint and stage output there")
         configured = tempfile.mkdtemp(prefix="meteolake-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir() or configured

@@ -54,3 +54,21 @@ def test_column_helpers(spark):
         columns.conform_columns(b, {"name": "label"})
     s = spark.createDataFrame([("b", None), ("a", 2), ("a", 1)], "station_id string, date int")
     assert [tuple(r) for r in columns.sort_observations(s).collect()] == [("a", 1), ("a", 2), ("b", None)]
+
+
+def test_payload_files_are_read_and_validated(spark, tmp_path):
+    from meteolake.sources import payloads
+
+    # Made-up response files for the test: one valid array, one truncated body.
+    good = tmp_path / "landing" / "station=0076" / "a.json"
+    bad = tmp_path / "landing" / "station=0099" / "b.json"
+    good.parent.mkdir(parents=True)
+    bad.parent.mkdir(parents=True)
+    good.write_text('[{"date": "2024-01-01", "tmed": "x", "temp_mean": "12,5"}, {"date": "2024-01-02"}]')
+    bad.write_text('[{"date": "2024-01-01", "temp_mean": "1')
+    rows = payloads.read_payload_files(spark, str(tmp_path / "landing"))
+    days = payloads.day_rows(rows).orderBy("date").collect()
+    assert [(d["requested_station"], d["date"], d["temp_mean"]) for d in days] == [
+        ("0076", "2024-01-01", "12,5"), ("0076", "2024-01-02", None)]
+    failed = payloads.failed_requests(rows).collect()
+    assert [(f["station_id"], f["reason"]) for f in failed] == [("0099", "corrupt_body")]
