@@ -29,11 +29,6 @@ PLAUSIBLE_RANGES: Mapping[str, tuple[float | None, float | None]] = {
 NUMERIC_COLUMNS = ("altitude", *MEASURES)
 
 
-def parse_numbers(raw: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
-    """Replace decimal-comma text columns with doubles (unparseable text -> NULL)."""
-    return raw.withColumns({c: decimal_comma_to_double(F.col(c)) for c in cols})
-
-
 def parse_reading_numbers(raw: DataFrame) -> DataFrame:
     """Lineage text columns plus altitude and the seven measures as doubles."""
     return raw.select(

@@ -31,10 +31,6 @@ def broadcast_keyed(df: DataFrame) -> DataFrame:
     return F.broadcast(df)
 
 
-def as_double(df: DataFrame, col: str) -> Column:
-    return F.col(col).cast("double")
-
-
 def exact_mean(df: DataFrame, col: str, where: Column | None = None) -> Column:
     """Mean of a column's non-NULL values, computed from an exact sum where possible.
 
@@ -52,26 +48,3 @@ def exact_mean(df: DataFrame, col: str, where: Column | None = None) -> Column:
     else:
         return F.avg(c.cast("double"))
     return F.try_divide(total, F.count(c))
-
-
-def describe_aggs(value: str = "value", exact_from: DataFrame | None = None, source: str | None = None):
-    """The eight descriptive statistics of a double column ``value``.
-
-    count, mean, sample deviation (NULL for a single value), min, linear-interpolated
-    quartiles at (n - 1) * p, and max.  ``percentile`` keeps one counter per distinct
-    value and merges partial results, so it aggregates map-side and its state is
-    bounded by the number of distinct values, not by the number of rows.
-    """
-    v = F.col(value)
-    mean = exact_mean(exact_from, source) if exact_from is not None else F.avg(v)
-    qs = F.percentile(v, [0.25, 0.5, 0.75])
-    return [
-        F.count(v).alias("count"),
-        mean.alias("mean"),
-        F.stddev_samp(v).alias("std"),
-        F.min(v).alias("min"),
-        qs[0].alias("q25"),
-        qs[1].alias("median"),
-        qs[2].alias("q75"),
-        F.max(v).alias("max"),
-    ]

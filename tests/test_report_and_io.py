@@ -72,3 +72,33 @@ def test_payload_files_are_read_and_validated(spark, tmp_path):
         ("0076", "2024-01-01", "12,5"), ("0076", "2024-01-02", None)]
     failed = payloads.failed_requests(rows).collect()
     assert [(f["station_id"], f["reason"]) for f in failed] == [("0099", "corrupt_body")]
+
+
+def test_small_helpers(spark, small_dir, tmp_path):
+    import datetime as dt
+
+    from meteolake.operators import gaps
+    from meteolake.operators.dimensions import join_provinces, typed_provinces
+
+    facts = read_table(spark, small_dir, "observations")
+    provinces = typed_provinces(read_table(spark, small_dir, "provinces"))
+    joined = join_provinces(facts, provinces)
+    assert joined.where("province IS NULL").count() == 0
+    assert joined.count() == facts.join(provinces, "province_code").count()
+
+    rows = [("S", dt.date(2024, 1, i + 1), v) for i, v in enumerate([1.0, None, 3.0, 10.0])]
+    df = spark.createDataFrame(rows, "station_id string, date date, gust double")
+    filled = gaps.fill_group_median(df, ["gust"]).orderBy("date").collect()
+    assert [r["gust"] for r in filled] == [1.0, 3.0, 3.0, 10.0]
+    kmh = columns.convert_units(df, {"gust": 3.6}).orderBy("date").collect()
+    assert kmh[0]["gust"] == 3.6
+    assert columns.drop_missing(df, ["gust"]).count() == 3
+    assert columns.fill_constant(df, {"gust": 0.0}).where("gust = 0").count() == 1
+    cal = columns.add_calendar(df).collect()[0]
+    assert (cal["year"], cal["month"], cal["month_name"]) == (2024, 1, "Enero")
+    assert columns.distinct_values(df, ["station_id"]).count() == 1
+
+    target = str(tmp_path / "facts")
+    files.append_table(df, target, ("station_id",))
+    files.append_table(df, target, ("station_id",))
+    assert spark.read.parquet(target).count() == 8
