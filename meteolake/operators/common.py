@@ -14,7 +14,7 @@ BROADCAST_MAX_ROWS = 200_000
 def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only when ``df`` is proven small by counting it.
 
-    Meant for caller-supplied reference tables whose size is not fixed by a key
+    Meant for caller-supplied lookup tables whose size is not fixed by a key
     domain.  Larger inputs are returned unhinted, and the join falls back to a
     shuffle (or to adaptive execution's own choice).
     """

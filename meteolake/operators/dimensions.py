@@ -1,6 +1,6 @@
 """Province and community dimensions, name canonicalisation and code resolution.
 
-The dimensions and the alias list are small reference tables supplied by the
+The dimensions and the alias list are small lookup tables supplied by the
 caller; they are broadcast to the tasks after their size is checked, so joins
 against the large raw and fact tables never shuffle those tables.
 """

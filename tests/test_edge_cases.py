@@ -18,6 +18,7 @@ def _one_col(spark, values, ddl="s string"):
 
 
 def test_decimal_comma_parsing(spark):
+    # Made-up raw values for the test, junk and corrupted numbers included.
     texts = ["12,5", " 3,0 ", "1e2", "12.5", "Ip", "nan", "1d", "1.234,5", "", "--", "inf", "Acum", "\t-4,25 ", None]
     want = [12.5, 3.0, 100.0, 12.5, None, None, None, None, None, None, None, None, -4.25, None]
     got = [r[0] for r in _one_col(spark, texts).select(decimal_comma_to_double(F.col("s"))).collect()]
@@ -25,6 +26,7 @@ def test_decimal_comma_parsing(spark):
 
 
 def test_date_and_timestamp_parsing(spark):
+    # Made-up raw dates for the test, impossible and corrupted ones included.
     texts = ["2024-02-29", "2024-1-5", "2023-02-29", "2024-02-30", "15/01/2024", "", None]
     got = [r[0] for r in _one_col(spark, texts).select(text_to_date(F.col("s"))).collect()]
     assert got == [dt.date(2024, 2, 29), dt.date(2024, 1, 5), None, None, None, None, None]

@@ -50,7 +50,8 @@ def test_load_dimensions_rejects_bad_codes(spark, small_dir, tmp_path):
     typed = fact_loading.run_load_dimensions(spark, small_dir, str(tmp_path / "dims"))
     assert typed.count() == 52
     provinces = read_table(spark, small_dir, "provinces")
-    broken = provinces.unionByName(provinces.limit(1))  # a repeated code
+    # Made-up broken dimension data for the test: one province code repeated.
+    broken = provinces.unionByName(provinces.limit(1))
     with pytest.raises(ValueError):
         fact_loading.load_dimensions(spark, broken, read_table(spark, small_dir, "communities"), str(tmp_path / "bad"))
     assert not os.path.exists(tmp_path / "bad" / "provinces")

@@ -1,4 +1,4 @@
-"""Observation reports against DuckDB reference queries over the same tables."""
+"""Observation reports against DuckDB check queries over the same tables."""
 
 from __future__ import annotations
 
@@ -43,7 +43,7 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,run", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, medium_dir, name, run):
+def test_matches_check_sql(spark, medium_dir, name, run):
     got = run(spark, medium_dir).collect()
     want = duck_rows(medium_dir, sql_text("meteolake.plans", name))
     assert_same_rows(got, want)

@@ -1,4 +1,4 @@
-"""Property tests: gap filling against a plain-Python reference, partition independence, row ids."""
+"""Property tests: gap filling against a plain-Python statement of the rules, partition independence, row ids."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[Healt
 value = st.one_of(st.none(), st.integers(min_value=-50, max_value=50).map(float))
 
 
-def reference_fill(values, max_run=3):
+def plain_fill(values, max_run=3):
     """Plain-Python statement of the gap-filling rules, position by position."""
     observed = [(i, v) for i, v in enumerate(values) if v is not None]
     if not observed:
@@ -63,7 +63,7 @@ def _frame(spark, series):
 @SETTINGS
 @given(a=st.lists(value, min_size=1, max_size=25), b=st.lists(value, min_size=1, max_size=25),
        max_run=st.sampled_from([0, 3]))
-def test_impute_matches_reference_and_ignores_partitioning(spark, a, b, max_run):
+def test_impute_matches_plain_rules_and_ignores_partitioning(spark, a, b, max_run):
     df = _frame(spark, {"A": a, "B": b})
     # The window path, and hot series split over one, three or eight ordered chunks, must fill identically.
     variants = ((df, None, None), (df, 8, 0), (df.repartition(3), 3, 0), (df.coalesce(1), 1, 0))
@@ -73,7 +73,7 @@ def test_impute_matches_reference_and_ignores_partitioning(spark, a, b, max_run)
         got = {"A": [r["temp_mean"] for r in out if r["station_id"] == "A"],
                "B": [r["temp_mean"] for r in out if r["station_id"] == "B"]}
         for s, values in (("A", a), ("B", b)):
-            want = reference_fill(values, max_run)
+            want = plain_fill(values, max_run)
             assert len(got[s]) == len(want)
             for g, w, original in zip(got[s], want, values):
                 if original is not None:
@@ -104,7 +104,7 @@ def test_histogram_counts_sum_to_values(spark, values):
 
 @SETTINGS
 @given(values=st.lists(value, min_size=1, max_size=30), chunks=st.integers(min_value=1, max_value=6))
-def test_missing_runs_match_reference(spark, values, chunks):
+def test_missing_runs_match_plain_count(spark, values, chunks):
     df = _frame(spark, {"A": values})
     runs = gaps.null_runs(df, ["temp_mean"], chunks=chunks, hot_rows=0).collect()
     want = []
