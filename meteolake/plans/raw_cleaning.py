@@ -18,6 +18,7 @@ from meteolake.functions.names import title_case
 from meteolake.functions.parsing import decimal_comma_to_double, text_to_date, text_to_timestamp_ntz
 from meteolake.operators import cleaning, gaps
 from meteolake.operators.dimensions import canonicalize, resolve_codes, typed_provinces
+from meteolake.operators.common import broadcast_checked
 from meteolake.operators.ordering import group_offsets
 from meteolake.schemas import CLEAN, MEASURES
 from meteolake.session import work_dir
@@ -59,7 +60,8 @@ def station_series(raw: DataFrame, extra: tuple[str, ...] = (), hot_rows: int =
         return cleaning.plausibility_nulls(parsed).withColumns({c: F.col(f"_raw_{c}") for c in extra})
 
     sort = [*gaps.SERIES_ORDER, *series_tiebreak(extra)]
-    return gaps.split_series(base, gaps.SERIES_KEYS, sort, hot_rows, chunks, parse)
+    return gaps.split_series(base, gaps.SERIES_KEYS, sort, hot_rows, chunks, parse,
+                             count_on=raw.select(*gaps.SERIES_KEYS))
 
 
 def province_spellings(raw: DataFrame) -> DataFrame:
@@ -98,11 +100,12 @@ def number_rows(rows: DataFrame) -> DataFrame:
 
     (station, chunk) pairs sort in series order, so a row's id is its number in
     its chunk plus the rows of every pair that sorts before; those offsets come
-    from a table with one row per pair.
+    from a table with one row per pair, broadcast after a size check so the rows
+    are not shuffled to meet it.
     """
     keys = ["station_id", "_chunk"]
     counts = rows.groupBy(*keys).agg(F.max("_rk").alias("_n"))
-    offsets = group_offsets(counts, keys)
+    offsets = broadcast_checked(group_offsets(counts, keys))
     numbered = rows.join(offsets, keys)
     return numbered.withColumn("row_id", (F.col("_offset") + F.col("_rk")).cast("bigint"))
 
