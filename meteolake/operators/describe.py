@@ -62,6 +62,18 @@ def describe_by_month(facts: DataFrame, col: str = "temp_mean", by: Sequence[str
     return rows.groupBy(*by, "month", "year").agg(*_stat_aggs(rows, col, False))
 
 
+def describe_by_month_wide(facts: DataFrame, col: str = "temp_mean", years: Sequence[int] = (2023, 2024)) -> DataFrame:
+    """Display form of the monthly statistics: one row per month, one ``<year>_<stat>`` column per year.
+
+    The years are an explicit list, so the pivot needs no extra pass to discover
+    them and the column set is fixed in advance.
+    """
+    rows = (facts.where(F.col(col).isNotNull())
+            .withColumn("month", F.month("date")).withColumn("year", F.year("date"))
+            .where(F.col("year").isin(list(years))))
+    return rows.groupBy("month").pivot("year", list(years)).agg(*_stat_aggs(rows, col, False)).orderBy("month")
+
+
 def yearly_variation(facts: DataFrame, col: str = "temp_mean", by: Sequence[str] = ()) -> DataFrame:
     """Change of every yearly statistic against the nearest earlier year with data.
 

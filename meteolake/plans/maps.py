@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.operators import geometry, summaries
 from meteolake.operators.common import broadcast_keyed
+from meteolake.operators.filters import filter_members
 from meteolake.plans.observation_reports import run_province_summary
 from meteolake.sources.boundaries import read_boundaries
 from meteolake.sources.tables import read_table
@@ -50,8 +53,14 @@ def run_map_extremes(spark: SparkSession, data_dir: str, metric: str = "temp_mea
     return summaries.extremes(_summary_metric(spark, data_dir, metric, start, end))
 
 
-def area_metric_map(areas: DataFrame, metrics: DataFrame) -> DataFrame:
-    """One row per map area: metric value, label position and highest/lowest/no-data marks."""
+def area_metric_map(areas: DataFrame, metrics: DataFrame, provinces: Sequence[int] | None = None) -> DataFrame:
+    """One row per map area: metric value, label position and highest/lowest/no-data marks.
+
+    ``provinces`` keeps the metric of the listed province codes only (an empty
+    or absent list keeps all); the extremes are taken after that filter, so the
+    marks refer to what the map shows.
+    """
+    metrics = filter_members(metrics, "province_code", provinces)
     centroids = geometry.area_centroids(areas)
     attached = geometry.attach_metric(areas.select("province_code", "name"), metrics)
     marks = summaries.extremes(attached, "value", "province_code", "name")
@@ -69,6 +78,6 @@ def area_metric_map(areas: DataFrame, metrics: DataFrame) -> DataFrame:
 
 
 def run_area_metric_map(spark: SparkSession, data_dir: str, metric: str = "gust_kmh", start="2024-01-01",
-                        end="2024-12-31") -> DataFrame:
-    """Map-ready table of one summary metric for a date range."""
-    return area_metric_map(_areas(spark, data_dir), _summary_metric(spark, data_dir, metric, start, end))
+                        end="2024-12-31", provinces: Sequence[int] | None = None) -> DataFrame:
+    """Map-ready table of one summary metric for a date range, optionally for a list of provinces."""
+    return area_metric_map(_areas(spark, data_dir), _summary_metric(spark, data_dir, metric, start, end), provinces)

@@ -84,3 +84,35 @@ def test_centroids_with_holes_and_multipolygons(spark):
     assert math.isclose(got[1]["cx"], 2.033333, abs_tol=1e-6) and math.isclose(got[1]["cy"], 2.033333, abs_tol=1e-6)
     assert math.isclose(got[2]["cx"], 1.7, abs_tol=1e-9) and math.isclose(got[2]["cy"], 0.9, abs_tol=1e-9)
     assert got[1]["area"] == 15.0 and got[2]["area"] == 5.0
+
+
+def test_spanish_name_order(spark):
+    from meteolake.operators.dimensions import province_hierarchy
+
+    # Made-up province names for the test; Spanish order ignores case and accents and puts ñ after n.
+    names = ["Orense", "Ñandú", "éxa", "Dor", "Ávila", "Navarra", "Fil", "Araba", "cádiz"]
+    provinces = spark.createDataFrame([(f"{i:02d}", n, "01") for i, n in enumerate(names, start=1)],
+                                      "province_code string, province string, community_code string")
+    communities = spark.createDataFrame([("01", "Uno")], "community_code string, community string")
+    got = [r["province"] for r in province_hierarchy(provinces, communities).collect()]
+    assert got == ["Araba", "Ávila", "cádiz", "Dor", "éxa", "Fil", "Navarra", "Ñandú", "Orense"]
+
+
+def test_monthly_wide_form(spark):
+    rows = [("S", dt.date(2023, 1, 1), 1.0), ("S", dt.date(2024, 1, 1), 3.0), ("S", dt.date(2024, 2, 1), 5.0)]
+    df = spark.createDataFrame(rows, "station_id string, date date, temp_mean double")
+    wide = describe.describe_by_month_wide(df, years=(2023, 2024)).collect()
+    assert [r["month"] for r in wide] == [1, 2]
+    assert wide[0]["2023_mean"] == 1.0 and wide[0]["2024_mean"] == 3.0 and wide[1]["2023_count"] is None
+
+
+def test_map_marks_follow_the_province_filter(spark, medium_dir):
+    from meteolake.plans import maps
+
+    full = maps.run_area_metric_map(spark, medium_dir)
+    codes = [r["province_code"] for r in full.where("value IS NOT NULL").collect()]
+    chosen = codes[:2]
+    rows = maps.run_area_metric_map(spark, medium_dir, provinces=chosen).collect()
+    assert len(rows) == 52
+    assert {r["province_code"] for r in rows if not r["no_data"]} == set(chosen)
+    assert sum(r["is_highest"] for r in rows) == 1 and sum(r["is_lowest"] for r in rows) == 1
