@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meteolake.operators.common import exact_mean
+from meteolake.operators.common import exact_mean, exact_stddev_samp
 
 STAT_COLUMNS = ("count", "mean", "std", "min", "q25", "median", "q75", "max")
 
@@ -29,7 +29,7 @@ def _stat_aggs(rows: DataFrame, col: str, approx: bool):
     return [
         F.count(v).alias("count"),
         exact_mean(rows, col).alias("mean"),
-        F.stddev_samp(v).alias("std"),
+        exact_stddev_samp(rows, col).alias("std"),
         F.min(v).alias("min"),
         qs[0].cast("double").alias("q25"),
         qs[1].cast("double").alias("median"),
