@@ -8,6 +8,7 @@ the scan before any row is decoded.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -27,3 +28,16 @@ def read_table(
     if declared is not None:
         reader = reader.schema(declared)
     return reader.parquet(table_path(data_dir, name))
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a Parquet table with ``schema``, or an empty frame of that schema if it does not exist yet.
+
+    Lets a job that appends to or merges into a table also make its first load.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)

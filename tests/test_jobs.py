@@ -99,3 +99,15 @@ def test_clean_job_replaces_previous_output(spark, small_dir, tmp_path):
     second = raw_cleaning.run_clean_observations(spark, small_dir, target).count()
     assert first == second
     shutil.rmtree(tmp_path / "clean")
+
+
+def test_first_loads_create_the_tables(spark, small_dir, tmp_path):
+    table = str(tmp_path / "new_facts")
+    appended = fact_loading.run_load_facts(spark, small_dir, table)
+    stored = fact_loading.read_facts(spark, table)
+    assert stored.count() == appended.count() > 0
+    merged = fact_loading.run_upsert_facts(spark, small_dir, str(tmp_path / "new_merge"))
+    assert merged.count() > 0
+    landed = str(tmp_path / "new_landed")
+    rows = ingest.run_ingest_payloads(spark, small_dir, landed)
+    assert spark.read.parquet(landed).count() == rows.count()
