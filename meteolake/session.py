@@ -19,7 +19,7 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
 def build_session(
-    master: str = "local[*]",
+    master: str | None = "local[*]",
     app_name: str = "meteolake",
     shuffle_partitions: int = 8,
     extra: dict[str, str] | None = None,
@@ -31,9 +31,9 @@ def build_session(
     the rows).  The session time zone is pinned to UTC because extraction times
     are naive UTC values.
     """
+    builder = SparkSession.builder if master is None else SparkSession.builder.master(master)
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app_name)
+        builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")

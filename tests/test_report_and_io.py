@@ -102,3 +102,12 @@ def test_small_helpers(spark, small_dir, tmp_path):
     files.append_table(df, target, ("station_id",))
     files.append_table(df, target, ("station_id",))
     assert spark.read.parquet(target).count() == 8
+
+
+def test_command_line_writes_a_report(spark, small_dir, tmp_path):
+    from meteolake.__main__ import available, main
+
+    assert "province_summary" in available() and "clean_observations" in available()
+    out = str(tmp_path / "summary")
+    assert main(["province_summary", small_dir, out]) == 0
+    assert spark.read.parquet(out).count() == observation_reports.run_province_summary(spark, small_dir).count()
