@@ -54,18 +54,22 @@ def exact_stddev_samp(df: DataFrame, col: str) -> Column:
     """Sample standard deviation; exact and order-independent for decimal columns.
 
     For a decimal column the unscaled integers X give n, sum(X) and sum(X * X)
-    exactly; the variance is (n * sum(X^2) - sum(X)^2) / (n * (n - 1)), with one
-    division at the end, so the result does not depend on how rows are split
-    across tasks.  NULL for fewer than two values.  Other types use ``stddev_samp``.
+    in 64-bit integers (fast, and exact whenever they fit); the variance is
+    (n * sum(X^2) - sum(X)^2) / (n * (n - 1)), formed in wide decimals on the
+    totals only, with one division at the end, so the result does not depend on
+    how rows are split across tasks.  A group too large for 64-bit sums falls
+    back to ``stddev_samp``.  NULL for fewer than two values.
     """
     dtype = df.schema[col].dataType
+    as_double = F.col(col).cast("double")
     if not isinstance(dtype, T.DecimalType):
-        return F.stddev_samp(F.col(col).cast("double"))
-    unscaled = (F.col(col) * F.lit(10 ** dtype.scale)).cast(T.DecimalType(38, 0))
+        return F.stddev_samp(as_double)
+    unscaled = (F.col(col) * F.lit(10 ** dtype.scale)).cast("bigint")
+    wide = T.DecimalType(38, 0)
     n = F.count(F.col(col))
-    s1 = F.sum(unscaled)
-    s2 = F.sum(unscaled * unscaled)
-    numerator = (n.cast(T.DecimalType(38, 0)) * s2 - s1 * s1).cast("double")
+    s1 = F.try_sum(unscaled).cast(wide)
+    s2 = F.try_sum(unscaled * unscaled).cast(wide)
+    numerator = (n.cast(wide) * s2 - s1 * s1).cast("double")
     nd = n.cast("double")
     variance = numerator / (nd * (nd - F.lit(1.0))) / F.lit(float(10 ** (2 * dtype.scale)))
-    return F.when(n > 1, F.sqrt(variance))
+    return F.when(n > 1, F.coalesce(F.sqrt(variance), F.stddev_samp(as_double)))
