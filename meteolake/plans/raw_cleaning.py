@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from meteolake.functions.names import title_case
 from meteolake.functions.parsing import decimal_comma_to_double, text_to_date, text_to_timestamp_ntz
 from meteolake.operators import cleaning, gaps
-from meteolake.operators.dimensions import canonicalize, resolve_codes, typed_provinces
 from meteolake.operators.common import broadcast_checked
+from meteolake.operators.dimensions import canonicalize, resolve_codes, typed_provinces
 from meteolake.operators.ordering import group_offsets
 from meteolake.schemas import CLEAN, MEASURES
 from meteolake.session import work_dir
@@ -136,9 +136,9 @@ def write_clean_table(spark: SparkSession, raw: DataFrame, aliases: DataFrame, t
                       hot_rows: int = gaps.HOT_SERIES_ROWS) -> tuple[DataFrame, CleanReport]:
     """Run the cleaning job and write the clean table to ``target``, replacing what was there.
 
-    The filled rows are staged once under the checkpoint root; the per-station
-    counts and the final numbered table are then read from the staged copy, so
-    the gap filling runs a single time.  Returns the written table (read back)
+    The filled rows are staged once under the checkpoint root; the per-(station,
+    chunk) counts and the final numbered table are then read from the staged
+    copy, so the gap filling runs a single time.  Returns the written table (read back)
     and the counts of rows read, dropped and written.
     """
     staging = work_dir(spark, "clean-staging")
