@@ -6,7 +6,6 @@ Each job writes into fresh folders under pytest's temporary directory.
 from __future__ import annotations
 
 import os
-import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -98,7 +97,6 @@ def test_clean_job_replaces_previous_output(spark, small_dir, tmp_path):
     first = raw_cleaning.run_clean_observations(spark, small_dir, target).count()
     second = raw_cleaning.run_clean_observations(spark, small_dir, target).count()
     assert first == second
-    shutil.rmtree(tmp_path / "clean")
 
 
 def test_first_loads_create_the_tables(spark, small_dir, tmp_path):
