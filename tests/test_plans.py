@@ -39,3 +39,15 @@ def test_only_needed_columns_are_read(spark, small_dir):
 def test_station_jobs_shuffle_once(spark, small_dir):
     plan = _plan(raw_cleaning.run_impute_by_station(spark, small_dir))
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_flagship_aggregates_before_the_exchange_and_broadcasts_the_dimension(spark, small_dir):
+    plan = _plan(reports.run_province_summary(spark, small_dir))
+    assert "partial_sum" in plan
+    assert plan.index("partial_sum") > plan.index("Exchange hashpartitioning(province_code")
+    assert "BroadcastExchange" in plan
+
+
+def test_quartiles_combine_map_side(spark, small_dir):
+    plan = _plan(reports.run_tukey_fences(spark, small_dir))
+    assert "partial_percentile" in plan
