@@ -116,3 +116,13 @@ def test_map_marks_follow_the_province_filter(spark, medium_dir):
     assert len(rows) == 52
     assert {r["province_code"] for r in rows if not r["no_data"]} == set(chosen)
     assert sum(r["is_highest"] for r in rows) == 1 and sum(r["is_lowest"] for r in rows) == 1
+
+
+def test_community_filter_edges(spark, small_dir):
+    from meteolake.plans import observation_reports as R
+
+    assert R.run_provinces_in_community(spark, small_dir, community=None).count() == 52
+    # A made-up community name for the test: no province belongs to it.
+    assert R.run_provinces_in_community(spark, small_dir, community="No Such Community").count() == 0
+    summary = R.run_province_summary(spark, small_dir)
+    assert R.run_community_summary(spark, small_dir, community=None).count() == summary.count()
