@@ -126,3 +126,22 @@ def test_community_filter_edges(spark, small_dir):
     assert R.run_provinces_in_community(spark, small_dir, community="No Such Community").count() == 0
     summary = R.run_province_summary(spark, small_dir)
     assert R.run_community_summary(spark, small_dir, community=None).count() == summary.count()
+
+
+def test_period_filters(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from meteolake.operators.filters import observations_in_period
+    from meteolake.plans import observation_reports as R
+    from meteolake.sources.tables import read_table
+
+    facts = read_table(spark, small_dir, "observations")
+    everything = observations_in_period(facts, None, None, None, None, [])
+    assert everything.count() == facts.count()
+    some = observations_in_period(facts, "2024-01-01", "2024-12-31", None, [1, 2], [12])
+    assert some.where(F.col("province_code").isNull() | (F.col("province_code") != 12)).count() == 0
+    assert some.where(~F.month("date").isin(1, 2) | (F.year("date") != 2024)).count() == 0
+    day = R.run_period_mean(spark, small_dir, year=None, month=None, on="2024-01-15").collect()
+    expected = facts.where((F.col("date") == "2024-01-15") & F.col("province_code").isNotNull()) \
+        .select("province_code").distinct().count()
+    assert len(day) == expected
