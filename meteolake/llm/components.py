@@ -51,7 +51,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     large-star and small-star steps of Kiveris et al. (2014) until nothing changes: each step
     points nodes at their smallest neighbour, so the number of links never grows and no group
     has to meet in one task. Every round is checkpointed to shared storage. Returns ``node`` and
-    ``component`` for the nodes of links between different nodes; null ends are ignored.
+    ``component`` for every linked node but the smallest of each group; null ends are ignored.
     """
     checkpoint_root(links.sparkSession)
     a, b = (F.col(c) for c in links.columns)

@@ -6,8 +6,10 @@ put between its letters or when its ending varies. The kernel is taken against a
 strings (the Nyström approximation), and a linear support vector machine is fitted on it.
 
 A toxic document has only a few toxic places, and nobody marks them. The fit therefore cuts the
-labelled documents into sentences, lets each document answer for its most suspicious place, and
-repeats that with the machine just fitted.
+labelled documents into sentences, lets each document answer for its most suspicious places, and
+repeats that with the machine just fitted. Toxic documents have several such places, while a
+harmless word may look like an insult once, so a score rests on the highest answer of a document
+and on one further down (see ``_rank``).
 """
 
 from __future__ import annotations
@@ -56,9 +58,12 @@ _CLASSES = _letter_classes()
 
 
 def encode(text: str) -> np.ndarray:
-    """The text as character classes; separators in a row count as one."""
-    points = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-    codes = np.where(points < 0x10000, _CLASSES[points & 0xFFFF], 27 + points % 5).astype(np.int32)
+    """The text as character classes with a separator before it; separators in a row count as one."""
+    parts = [np.zeros(1, np.uint8)]
+    for start in range(0, len(text), _PIECE):
+        points = np.frombuffer(text[start : start + _PIECE].encode("utf-32-le", "replace"), np.uint32)
+        parts.append(np.where(points < 0x10000, _CLASSES[points & 0xFFFF], 27 + points % 5).astype(np.uint8))
+    codes = np.concatenate(parts)
     return codes[(codes > 0) | (np.concatenate([[1], codes[:-1]]) > 0)]
 
 
@@ -68,12 +73,14 @@ def _features(codes: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
     for offsets, weight in _PATTERNS:
         number = np.zeros((*codes.shape[:-1], n), np.int32)
         for at in offsets:
-            number = number * CLASSES + codes[..., at : at + n]
+            number *= CLASSES
+            number += codes[..., at : at + n]
         yield number, weight
 
 
-def _padded(codes: np.ndarray) -> np.ndarray:
-    return np.pad(codes, [(0, 0)] * (codes.ndim - 1) + [(1, WINDOW + _REACH)])
+def _rank(words: int) -> int:
+    """Which answer of a document, counted from the highest, shows that it isn't an accident."""
+    return min(words, 2 + words // 600)
 
 
 @dataclass
@@ -82,22 +89,28 @@ class InsultKernel:
 
     weights: np.ndarray
     bias: float = 0.0
-    slope: float = 1.0
-    offset: float = 0.0
-
-    def responses(self, codes: np.ndarray) -> np.ndarray:
-        """The machine's answer for the window that starts at each character."""
-        value = sum(self.weights[number] * np.float32(weight) for number, weight in _features(_padded(codes)))
-        total = np.concatenate([[0.0], np.cumsum(value, dtype=np.float64)])
-        return total[WINDOW:] - total[:-WINDOW] + self.bias
-
-    def worst(self, text: str) -> float:
-        """The highest answer of any window. Long texts are read in overlapping pieces."""
-        step = _PIECE - 8 * WINDOW
-        return max(float(self.responses(encode(text[at : at + _PIECE])).max()) for at in range(0, max(1, len(text)), step))
+    #: Weights of the two answers of a document that count, and the offset.
+    scale: tuple[float, float, float] = (0.5, 0.5, 0.0)
+
+    def answers(self, codes: np.ndarray) -> np.ndarray:
+        """The machine's answer for the window that starts before each word."""
+        found = []
+        for start in range(0, len(codes), _PIECE):
+            block = codes[start : start + _PIECE + WINDOW + _REACH]
+            block = np.pad(block, (0, _PIECE + WINDOW + _REACH - len(block)) if len(codes) > _PIECE else (0, WINDOW + _REACH))
+            value = sum(self.weights[number] * np.float32(weight) for number, weight in _features(block))
+            total = np.concatenate([[0.0], np.cumsum(value, dtype=np.float64)])
+            own = codes[start : start + _PIECE] == 0
+            found.append((total[WINDOW:] - total[:-WINDOW])[: len(own)][own])
+        return np.concatenate(found) + self.bias
+
+    def evidence(self, answers: np.ndarray) -> tuple[float, float]:
+        rank = _rank(len(answers))
+        return float(answers.max()), float(np.partition(answers, -rank)[-rank])
 
     def score(self, text: str) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.slope * self.worst(text) + self.offset, -60, 60))))
+        top, further = self.evidence(self.answers(encode(text)))
+        return float(1 / (1 + np.exp(-np.clip(self.scale[0] * top + self.scale[1] * further + self.scale[2], -60, 60))))
 
 
 def _landmarks(texts: list[str], toxic: np.ndarray, count: int) -> list[np.ndarray]:
@@ -108,7 +121,7 @@ def _landmarks(texts: list[str], toxic: np.ndarray, count: int) -> list[np.ndarr
     share = lambda w: bad[w] / max(1, toxic.sum()) - 3 * good[w] / max(1, (~toxic).sum())
     telling = sorted(bad, key=lambda w: (-share(w), w))[: count * 3 // 4]
     common = sorted(good, key=lambda w: (-good[w], w))[: count - len(telling)]
-    return [encode(f" {w[:WINDOW]} ") for w in telling + common]
+    return [encode(f"{w[:WINDOW]} ") for w in telling + common]
 
 
 def _svm(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
@@ -128,18 +141,17 @@ def _svm(x: np.ndarray, y: np.ndarray, penalty: float = 1.0) -> np.ndarray:
     return w
 
 
-def fit_kernel(texts: list[str], toxic: np.ndarray, landmarks: int = 256, rounds: int = 6) -> InsultKernel:
+def fit_kernel(texts: list[str], toxic: np.ndarray, landmarks: int = 256, rounds: int = 3) -> InsultKernel:
     """Fit the machine on whole labelled texts.
 
     Without texts of both kinds every score is 0, or one half if there are no texts at all.
     """
     toxic = toxic.astype(bool)
     if toxic.all() or not toxic.any():
-        return InsultKernel(np.zeros(CLASSES**ORDER, np.float32), 0.0, 0.0, 0.0 if not len(toxic) else 60.0 if toxic.all() else -60.0)
+        return InsultKernel(np.zeros(CLASSES**ORDER, np.float32), scale=(0.0, 0.0, 0.0 if not len(toxic) else 60.0 if toxic.all() else -60.0))
     marks = _landmarks(texts, toxic, landmarks)
     width = max(map(len, marks))
     table = np.stack([np.pad(m, (0, width - len(m) + _REACH)) for m in marks])
-    features = np.zeros((len(marks), 0), np.float32)
     known = np.unique(np.concatenate([number.ravel() for number, _ in _features(table)]))
     known = known[known > 0]
     features = np.zeros((len(known) + 1, len(marks)), np.float32)
@@ -161,46 +173,42 @@ def fit_kernel(texts: list[str], toxic: np.ndarray, landmarks: int = 256, rounds
                 total += np.float32(weight) * features[column]
         return total @ whiten
 
-    # The sentences of all documents in one array; each begins with a separator.
-    sentences = [[encode(f" {s}") for s in re.split(r"[.!?\n]+", text) if s.strip()] or [encode(" ")] for text in texts]
-    codes = np.concatenate([s for doc in sentences for s in doc])
-    starts = np.cumsum([0, *(sum(map(len, doc)) for doc in sentences)])[:-1]
-    owner = np.repeat(np.arange(len(texts)), np.diff([*starts, len(codes)]))
-    padded = np.pad(codes, (0, WINDOW + _REACH))
+    # Each document's sentences in a row; every word begins with its separator.
+    documents = [np.concatenate([encode(s) for s in re.split(r"[.!?\n]+", text) if s.strip()] or [encode("")]) for text in texts]
 
-    telling = np.zeros(len(known) + 1, np.float32)
-    telling[:] = features[:, : landmarks * 3 // 4].sum(axis=1) - 3 * features[:, landmarks * 3 // 4 :].sum(axis=1)
+    telling = features[:, : landmarks * 3 // 4].sum(axis=1) - 3 * features[:, landmarks * 3 // 4 :].sum(axis=1)
     model = InsultKernel(telling[place])
-    clean = np.zeros((0, WINDOW + _REACH), np.int32)
+    clean = np.zeros((0, WINDOW + _REACH), np.uint8)
     for _ in range(rounds):
-        answer = model.responses(codes)[1 : len(codes) + 1]
-        best = np.maximum.reduceat(answer, starts)
-        _, first = np.unique(np.where(answer == best[owner], owner, len(texts)), return_index=True)
-        windows = padded[first[: len(texts), None] + np.arange(WINDOW + _REACH)]
-        clean = np.unique(np.concatenate([clean, windows[~toxic]]), axis=0)
-        x = similar(np.concatenate([windows[toxic], clean]))
-        y = np.concatenate([np.ones(toxic.sum()), -np.ones(len(clean))])
-        w = _svm(x, y)
+        bad, good = [], []
+        for codes, label in zip(documents, toxic):
+            answers, rank = model.answers(codes), _rank(np.count_nonzero(codes == 0))
+            order = np.argsort(-answers, kind="stable")
+            # All of a toxic document's suspicious places; of another's, those that can't be accidents.
+            chosen = order[:rank] if label else order[rank - 1 : rank + 1]
+            padded = np.pad(codes, (0, WINDOW + _REACH))
+            (bad if label else good).append(padded[np.flatnonzero(codes == 0)[chosen][:, None] + np.arange(WINDOW + _REACH)])
+        clean, insults = np.unique(np.concatenate([clean, *good]), axis=0), np.unique(np.concatenate(bad), axis=0)
+        w = _svm(similar(np.concatenate([insults, clean])), np.repeat([1.0, -1.0], [len(insults), len(clean)]))
         model = InsultKernel((features @ (whiten @ w[:-1])).astype(np.float32)[place], float(w[-1]))
-    best = np.maximum.reduceat(model.responses(codes)[1 : len(codes) + 1], starts)
-    model.slope, model.offset = _scale(best, toxic)
+    model.scale = _scale(np.array([model.evidence(model.answers(codes)) for codes in documents]), toxic)
     return model
 
 
-def _scale(answers: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+def _scale(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float, float]:
     """Platt's logistic scale from answers to probabilities."""
     n, m = toxic.sum(), (~toxic).sum()
     goal = np.where(toxic, (n + 1) / (n + 2), 1 / (m + 2))
-    x = np.column_stack([answers, np.ones(len(answers))])
-    w = np.zeros(2)
+    x = np.column_stack([evidence, np.ones(len(evidence))])
+    w = np.zeros(3)
     for _ in range(100):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p) + 1e-4)[:, None]).T @ x + 1e-6 * np.eye(2), x.T @ (goal - p))
+        step = np.linalg.solve((x * (p * (1 - p) + 1e-4)[:, None]).T @ x + 1e-3 * np.eye(3), x.T @ (goal - p) - 1e-3 * w)
         w += np.clip(step, -5, 5)
-    return float(w[0]), float(w[1])
+    return tuple(map(float, w))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = 1500, length: int = 20_000) -> InsultKernel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = 1000, length: int = 10_000) -> InsultKernel:
     """Fit on at most ``rows`` labelled documents of each kind, of up to ``length`` characters.
 
     ``docs`` has ``doc_id`` and ``text``. Only that sample comes to the driver.

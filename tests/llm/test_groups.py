@@ -32,7 +32,7 @@ def test_components_of_chains_stars_and_cycles(spark):
     pairs = [*zip(order, order[1:]), *((7, k) for k in range(8, 60)), (70, 71), (71, 72), (72, 70), (70, 71)]
     found = connected_components(spark.createDataFrame([*pairs, (5, 5), (None, 3)], "a long, b long"))
     want = roots({n for p in pairs for n in p}, pairs)
-    assert {r.node: r.component for r in found.collect()} == want
+    assert {r.node: r.component for r in found.collect()} == {n: c for n, c in want.items() if n != c}
 
 
 def test_components_of_no_links(spark):
