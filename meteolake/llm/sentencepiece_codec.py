@@ -19,7 +19,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
-from meteolake.llm.words import WordEncoder, text_groups
+from meteolake.llm.words import WordEncoder, one_thread_per_core, text_groups
 
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
@@ -152,6 +152,7 @@ class PieceCodec:
 @lru_cache(maxsize=1)
 def _codec(raw: bytes) -> PieceCodec:
     """One codec for each Python worker, with the words that it has met."""
+    one_thread_per_core()
     return PieceCodec(raw)
 
 

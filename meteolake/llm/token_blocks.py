@@ -17,6 +17,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meteolake.llm.words import WordEncoder, text_groups
+from meteolake.llm.words import WordEncoder, one_thread_per_core, text_groups
 
 MAGIC = b"TOKBLK01"
 BLOCK = 1024
@@ -154,6 +155,15 @@ class TokenFile:
             k = stop
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: str, by_word: bool) -> WordEncoder:
+    """One encoder for each Python worker, with the words that it has met."""
+    one_thread_per_core()
+    tokenizer = Tokenizer.from_str(model)
+    whole = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    return WordEncoder(whole) if by_word else WordEncoder(whole, 0)
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, by_word: bool = False) -> list[dict]:
     """Write the token ids of whole documents in ascending ``doc_id`` order; returns the files in order.
 
@@ -169,9 +179,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         model = file.read()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = Tokenizer.from_str(model)
-        whole = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        encode = WordEncoder(whole, 1_000_000 if by_word else 0)
+        encode = _encoder(model, by_word)
         part = TaskContext.get().partitionId()
         path, out = f"{folder}/{part:06d}.tokens", None
         for batch in batches:

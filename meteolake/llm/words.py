@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Iterable, Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 
 PIECE_BYTES = 1 << 20
 _SPACE = re.compile(rb"[\x20\x09-\x0D]")
@@ -56,6 +58,15 @@ def text_groups(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[list[bytes
         yield held
 
 
+def one_thread_per_core() -> None:
+    """Let the tokenizers library use as many threads as the task has cores, not all of the machine.
+
+    Takes effect before the library's first batch in a process.
+    """
+    context = TaskContext.get()
+    os.environ.setdefault("RAYON_NUM_THREADS", str(context.cpus() if context else 1))
+
+
 class WordEncoder:
     """Token ids of many texts, each distinct word encoded once.
 
@@ -64,7 +75,7 @@ class WordEncoder:
     the frequent ones; rarer ones are encoded again.
     """
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], remembered: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]], remembered: int = 300_000):
         self.encode, self.remembered = encode, remembered
         self.place: dict[bytes, int] = {}
         self.ids, self.size = np.zeros(0, np.uint32), np.zeros(0, np.int64)
