@@ -3,8 +3,8 @@
 The weather feed writes numbers with a decimal comma (``12,5``), marks a trace
 of rain as ``Ip`` and mixes in junk (``nan``, ``--``, ``1.234,5``).  Under ANSI
 mode a plain ``cast`` raises on such text, and ``try_cast`` alone would accept
-``nan``, ``inf`` or ``1d``.  We therefore accept only plain decimal or exponent
-syntax first and cast afterwards, so anything else becomes NULL.
+``nan``, ``inf`` or ``1d``.  One pattern therefore picks out plain decimal or
+exponent syntax before the cast, so anything else becomes NULL.
 """
 
 from __future__ import annotations
@@ -12,10 +12,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Leading or trailing white space of any Unicode kind, tabs included.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
-# Optional sign, digits with at most one decimal point, optional exponent.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# Optional sign, digits with at most one decimal comma or point, optional exponent; white
+# space of any Unicode kind around it.
+NUMBER_PATTERN = r"(?U)^\s*([+-]?(?:[0-9]+[.,]?[0-9]*|[.,][0-9]+)(?:[eE][+-]?[0-9]+)?)\s*$"
 # Four-digit year, one- or two-digit month and day.
 DATE_PATTERN = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
 # ISO local date-time with an optional fraction of up to six digits.
@@ -24,13 +23,12 @@ TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[
 
 def strip_unicode(c: Column) -> Column:
     """Remove leading and trailing Unicode white space."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.regexp_replace(c, r"(?U)^\s+|\s+$", "")
 
 
 def decimal_comma_to_double(c: Column) -> Column:
     """``'12,5'`` -> 12.5; unparseable text (``Ip``, ``nan``, ``1.234,5``, empty) -> NULL."""
-    text = F.regexp_replace(strip_unicode(c), ",", ".")
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return F.translate(F.regexp_extract(c, NUMBER_PATTERN, 1), ",", ".").try_cast("double")
 
 
 def text_to_date(c: Column) -> Column:

@@ -53,23 +53,22 @@ def exact_mean(df: DataFrame, col: str, where: Column | None = None) -> Column:
 def exact_stddev_samp(df: DataFrame, col: str) -> Column:
     """Sample standard deviation; exact and order-independent for decimal columns.
 
-    For a decimal column the unscaled integers X give n, sum(X) and sum(X * X)
-    in 64-bit integers (fast, and exact whenever they fit); the variance is
-    (n * sum(X^2) - sum(X)^2) / (n * (n - 1)), formed in wide decimals on the
-    totals only, with one division at the end, so the result does not depend on
-    how rows are split across tasks.  A group too large for 64-bit sums falls
-    back to ``stddev_samp``.  NULL for fewer than two values.
+    A decimal column's unscaled integers X are summed, and so are their squares, in 38 digits. With
+    the whole part q and the rest r of their mean, the squared differences add up to
+    sum(X^2) - q * (sum(X) + r) - r^2 / n, so no step needs more digits than the sums have, and
+    one division at the end gives a result that doesn't depend on how rows are split across
+    tasks. Other columns use ``stddev_samp``. NULL for fewer than two values.
     """
     dtype = df.schema[col].dataType
-    as_double = F.col(col).cast("double")
     if not isinstance(dtype, T.DecimalType):
-        return F.stddev_samp(as_double)
-    unscaled = (F.col(col) * F.lit(10 ** dtype.scale)).cast("bigint")
+        return F.stddev_samp(F.col(col).cast("double"))
     wide = T.DecimalType(38, 0)
+    unscaled = (F.col(col) * F.lit(10 ** dtype.scale)).cast(T.DecimalType(18, 0))
     n = F.count(F.col(col))
-    s1 = F.try_sum(unscaled).cast(wide)
-    s2 = F.try_sum(unscaled * unscaled).cast(wide)
-    numerator = (n.cast(wide) * s2 - s1 * s1).cast("double")
-    nd = n.cast("double")
-    variance = numerator / (nd * (nd - F.lit(1.0))) / F.lit(float(10 ** (2 * dtype.scale)))
-    return F.when(n > 1, F.coalesce(F.sqrt(variance), F.stddev_samp(as_double)))
+    size = F.when(n > 1, n).cast(wide)
+    total, squares = F.sum(unscaled).cast(wide), F.sum(unscaled * unscaled).cast(wide)
+    rest = (total % size).cast(wide)
+    whole = ((total - rest) / size).cast(wide)
+    about_whole = (squares - whole * (total + rest)).cast(wide)
+    spread = about_whole.cast("double") - (rest * rest).cast("double") / size.cast("double")
+    return F.sqrt(spread / (size.cast("double") - 1) / F.lit(float(10 ** (2 * dtype.scale))))

@@ -29,14 +29,15 @@ def area_centroids(bounds: DataFrame, key: str = "province_code") -> DataFrame:
     """Area and area-weighted planar centroid of each feature (lon/lat degrees, no reprojection).
 
     Each polygon's first ring weighs +|A| and its holes -|A|, whatever their
-    winding.  ``cx``/``cy`` are NULL when the total area is 0.
+    winding.  ``cx``/``cy`` are NULL when the total area is 0, as it is for a feature
+    without rings.
     """
-    polys = bounds.select(key, F.posexplode("polygons").alias("_pi", "_poly"))
-    rings = polys.select(key, F.posexplode("_poly").alias("_ri", "_ring"))
+    polys = bounds.select(key, F.posexplode_outer("polygons").alias("_pi", "_poly"))
+    rings = polys.select(key, F.posexplode_outer("_poly").alias("_ri", "_ring"))
     sums = rings.select(key, "_ri", _ring_sums(F.col("_ring")).alias("s"))
     twice = F.col("s.a")
     area = F.abs(twice) / 2
-    sign = F.when(F.col("_ri") == 0, F.lit(1.0)).otherwise(F.lit(-1.0))
+    sign = F.when(F.col("_ri") > 0, F.lit(-1.0)).otherwise(F.lit(1.0))
     cx = F.when(twice != 0, F.col("s.mx") / (F.lit(3.0) * twice))
     cy = F.when(twice != 0, F.col("s.my") / (F.lit(3.0) * twice))
     weighted = sums.select(key, (sign * area).alias("w"), cx.alias("cx"), cy.alias("cy"))

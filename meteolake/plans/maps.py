@@ -7,8 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteolake.functions.names import title_case
 from meteolake.operators import geometry, summaries
-from meteolake.operators.common import broadcast_keyed
+from meteolake.operators.common import broadcast_checked, broadcast_keyed
+from meteolake.operators.dimensions import typed_provinces
 from meteolake.operators.filters import filter_members
 from meteolake.plans.observation_reports import run_province_summary
 from meteolake.sources.boundaries import read_boundaries
@@ -81,3 +83,27 @@ def run_area_metric_map(spark: SparkSession, data_dir: str, metric: str = "gust_
                         end="2024-12-31", provinces: Sequence[int] | None = None) -> DataFrame:
     """Map-ready table of one summary metric for a date range, optionally for a list of provinces."""
     return area_metric_map(_areas(spark, data_dir), _summary_metric(spark, data_dir, metric, start, end), provinces)
+
+
+def anomaly_map(facts: DataFrame, provinces: DataFrame, areas: DataFrame, col: str = "temp_mean",
+                months: Sequence[int] = (6, 7, 8), base_year: int = 2023, year: int = 2024) -> DataFrame:
+    """Every map area with its season's anomaly, attached by normalized name, and its label position.
+
+    Provinces whose names normalize alike are pooled. ``matched`` tells an area with a known name but
+    no data from one with an unknown name.
+    """
+    names = provinces.select("province_code", title_case(F.col("province")).alias("normalized"))
+    named = facts.select("date", col, "province_code").join(broadcast_checked(names), "province_code")
+    anomaly = summaries.seasonal_anomaly(named, col, "normalized", months, base_year, year).select("normalized", "anomaly")
+    known = names.where("normalized is not null").select("normalized").distinct().withColumn("matched", F.lit(True))
+    labelled = areas.select("province_code", "name", title_case(F.col("name")).alias("normalized"))
+    out = labelled.join(known, "normalized", "left").join(anomaly, "normalized", "left") \
+        .join(geometry.area_centroids(areas), "province_code", "left")
+    return out.select("province_code", "name", "anomaly", F.coalesce("matched", F.lit(False)).alias("matched"),
+                      F.col("anomaly").isNull().alias("no_data"), "cx", "cy")
+
+
+def run_seasonal_anomaly_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Map of how much warmer or cooler this summer was than the base year's."""
+    return anomaly_map(read_table(spark, data_dir, "observations"), typed_provinces(read_table(spark, data_dir, "provinces")),
+                       _areas(spark, data_dir))

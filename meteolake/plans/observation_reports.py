@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from meteolake.functions.names import spanish_month_name
 from meteolake.operators import describe, distributions, summaries
+from meteolake.operators.climate import climate_indices
 from meteolake.operators.density import density_outliers
 from meteolake.operators.forecast import province_forecast, station_forecast
 from meteolake.operators.dimensions import code_to_int, province_hierarchy, provinces_in_community, typed_provinces
@@ -177,6 +178,11 @@ def run_seasonal_anomaly(spark: SparkSession, data_dir: str, col: str = "temp_me
     return summaries.seasonal_anomaly(_facts(spark, data_dir), col, "province_code", months, base_year, year)
 
 
+def run_climate_indices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frost, summer and heavy-rain days, precipitation and spells per station and year."""
+    return climate_indices(_facts(spark, data_dir))
+
+
 def run_min_max_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily minimum/maximum temperature pairs tagged by month."""
     return summaries.measure_pairs(_facts(spark, data_dir))

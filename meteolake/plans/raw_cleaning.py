@@ -220,24 +220,22 @@ def run_interpolate_all_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def unparseable_values(raw: DataFrame) -> DataFrame:
     """Per text column: rows whose non-NULL text does not parse, and how many distinct such texts.
 
-    Ten rows, zeros included.  One aggregation over the raw rows.
+    Ten rows, zeros included.  Only texts that fail leave the scan, and they are counted per
+    text before the columns are summed up.
     """
     parsers = {"date": text_to_date, "extracted_at": text_to_timestamp_ntz}
     cols = [*DATE_COLUMNS, *cleaning.NUMERIC_COLUMNS]
-    failed = {
-        c: F.when(F.col(c).isNotNull() & parsers.get(c, decimal_comma_to_double)(F.col(c)).isNull(), F.col(c))
+    failed = [
+        F.when(F.col(c).isNotNull() & parsers.get(c, decimal_comma_to_double)(F.col(c)).isNull(),
+               F.struct(F.lit(c).alias("column_name"), F.col(c).alias("text")))
         for c in cols
-    }
-    flagged = raw.select(*[failed[c].alias(c) for c in cols])
-    aggs = []
-    for c in cols:
-        aggs += [F.count(F.col(c)).alias(f"{c}__n"), F.count_distinct(F.col(c)).alias(f"{c}__d")]
-    totals = flagged.agg(*aggs)
-    stacked = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__n").alias("failed"), F.col(f"{c}__d").alias("distinct_failed"))
-        for c in cols
-    ])).alias("s")
-    return totals.select(stacked).select("s.column_name", "s.failed", "s.distinct_failed")
+    ]
+    texts = raw.select(F.explode(F.array_compact(F.array(*failed))).alias("t")).select("t.*")
+    counts = texts.groupBy("column_name", "text").agg(F.count(F.lit(1)).alias("n"))
+    totals = counts.groupBy("column_name").agg(F.sum("n").alias("failed"), F.count(F.lit(1)).alias("distinct_failed"))
+    names = raw.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(totals, "column_name", "left").select(
+        "column_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("failed", "distinct_failed")])
 
 
 def run_unparseable_value_report(spark: SparkSession, data_dir: str) -> DataFrame:
