@@ -172,8 +172,8 @@ def encode_pieces(text: Column | str, model_file: str) -> Column:
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            parts = [_codec(raw).encode(some) for some in text_groups(texts)]
-            yield pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *parts])
+            for some in text_groups(texts):  # a batch's ids take more memory than its texts
+                yield _codec(raw).encode(some)
 
     return encode(text)
 
@@ -189,11 +189,9 @@ def decode_pieces(ids: Column | str, model_file: str) -> Column:
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for arrays in batches:
-            texts = []
             for start in range(0, len(arrays), 256):
                 some = arrays[start : start + 256]
                 found = _codec(raw).decode([x or [] for x in some.to_pylist()])
-                texts += [t if x.is_valid else None for t, x in zip(found, some)]
-            yield pa.array(texts, pa.string())
+                yield pa.array([t if x.is_valid else None for t, x in zip(found, some)], pa.string())
 
     return decode(ids)
