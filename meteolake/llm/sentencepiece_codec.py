@@ -13,7 +13,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -84,6 +86,13 @@ class PieceModel:
         """Whether no piece runs on into the next word, so that each word has ids of its own."""
         return self.dummy_prefix and not any(re.search(f"[^{MARK}]{MARK}", p) for p, _, _ in self.pieces)
 
+    def texts(self) -> list[bytes]:
+        """What each id stands for in a decoded text."""
+        return [
+            bytes([int(piece[3:5], 16)]) if kind == BYTE else piece.replace(MARK, " ").encode()
+            for piece, _, kind in self.pieces
+        ]
+
     def tokenizer(self) -> Tokenizer:
         """The same model as a pipeline of the tokenizers library."""
         unknown = next((i for i, p in enumerate(self.pieces) if p[2] == UNKNOWN), 0)
@@ -129,6 +138,8 @@ class PieceCodec:
         self.tokenizer, self.reference = model.tokenizer(), sentencepiece.SentencePieceProcessor(model_proto=raw)
         self.words = WordEncoder(self._checked) if model.separable() else None
         self.differing = 0
+        # The last entry stands for ids that the model doesn't have.
+        self.texts, self.dummy_prefix = pa.array([*model.texts(), b""], pa.binary()), model.dummy_prefix
 
     def _checked(self, texts: list[str]) -> list[list[int]]:
         # A word begins with the space before it, which the encoders add to any text themselves.
@@ -145,8 +156,26 @@ class PieceCodec:
         ids, n = self.words([_WORD.findall(b" " + t.replace(mark, b" ")) for t in texts])
         return pa.ListArray.from_arrays(pa.array([0, *n.cumsum()], pa.int32()), pa.array(ids.astype("int32")))
 
-    def decode(self, ids: list[list[int]]) -> list[str]:
-        return self.tokenizer.decode_batch(ids)
+    def decode(self, ids: pa.ListArray) -> list[str | None]:
+        """The text of each list of ids; ids that the model doesn't have add nothing.
+
+        The pieces are joined as bytes. Where that gives no valid text, as single byte pieces
+        may, the tokenizers library decodes the list.
+        """
+        flat = ids.flatten().fill_null(-1).to_numpy()
+        unknown = len(self.texts) - 1
+        parts = self.texts.take(pa.array(np.where((flat < 0) | (flat > unknown), unknown, flat)))
+        joined, starts = parts.buffers()[2], np.frombuffer(parts.buffers()[1], np.int32)
+        ends = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_numpy()])
+        found = []
+        for row, (start, end) in enumerate(zip(starts[ends[:-1]], starts[ends[1:]])):
+            raw = joined[start:end].to_pybytes() if end > start else b""
+            try:
+                found.append(raw[self.dummy_prefix and raw[:1] == b" " :].decode() if ids[row].is_valid else None)
+            except UnicodeDecodeError:
+                known = [i for i in ids[row].as_py() if i is not None and 0 <= i < unknown]
+                found.append(self.tokenizer.decode(known))
+        return found
 
 
 @lru_cache(maxsize=1)
@@ -190,8 +219,6 @@ def decode_pieces(ids: Column | str, model_file: str) -> Column:
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for arrays in batches:
             for start in range(0, len(arrays), 256):
-                some = arrays[start : start + 256]
-                found = _codec(raw).decode([x or [] for x in some.to_pylist()])
-                yield pa.array([t if x.is_valid else None for t, x in zip(found, some)], pa.string())
+                yield pa.array(_codec(raw).decode(arrays[start : start + 256]), pa.string())
 
     return decode(ids)
