@@ -4,6 +4,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -46,6 +47,16 @@ def test_token_counts_and_round_trip(spark, piece_file, pieces):
     assert docs.limit(0).select(encode_pieces("text", piece_file)).count() == 0
 
 
+def test_decoding_joins_pieces_like_the_library(piece_file):
+    with open(piece_file, "rb") as file:
+        codec = PieceCodec(file.read())
+    rng = np.random.default_rng(5)
+    # Made-up ids, many of them single bytes that form no valid text.
+    lists = [[int(i) for i in rng.integers(3, limit, rng.integers(0, 9))] for limit in (259, 32_000) for _ in range(200)]
+    assert codec.decode(pa.array(lists, pa.list_(pa.int32()))) == codec.tokenizer.decode_batch(lists)
+    assert codec.decode(pa.array([None, [], [None, -4, 99_999_999]], pa.list_(pa.int32()))) == [None, "", ""]
+
+
 def test_codec_needs_no_correction(piece_file):
     with open(piece_file, "rb") as file:
         codec = PieceCodec(file.read())
