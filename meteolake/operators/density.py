@@ -3,14 +3,15 @@
 Each station-day is a point in the space of its standardized measures (z-scores
 against the table's mean and population deviation).  The space is cut into a
 grid of cubes of side ``eps``; a point's neighbourhood is its own cube and the
-adjacent ones (3^d cubes).  A point is a density outlier when its neighbourhood
-holds fewer than ``min_points`` points, itself included: the noise points of a
-DBSCAN-like clustering with a grid-shaped neighbourhood.
+adjacent ones (3^d cubes).  A cube is dense when its neighbourhood holds at least
+``min_points`` points.  A point is a density outlier when neither its own cube nor
+an adjacent one is dense: the noise points of a DBSCAN-like clustering with a
+grid-shaped neighbourhood.  Points at the border of a cluster belong to it.
 
 Only occupied cubes are counted (a grouped aggregate), each cube's count is
 spread to its 3^d neighbours (rows = occupied cubes x 3^d, independent of how
-many points share a cube) and summed again, and the result is joined back to the
-points by cube.  No pair of points is ever emitted, so a crowded cube costs no
+many points share a cube) and summed again, dense cubes are spread in the same
+way, and the result is joined back to the points by cube.  No pair of points is ever emitted, so a crowded cube costs no
 more than a sparse one.
 """
 
@@ -46,11 +47,18 @@ def density_outliers(facts: DataFrame, features: Sequence[str] = DEFAULT_FEATURE
     cell_cols = [f"_c{i}" for i in range(len(feats))]
     occupied = cells.where(F.col("_complete")).groupBy(*cell_cols).agg(F.count(F.lit(1)).alias("_n"))
     offsets = F.array(*[F.array(*[F.lit(d) for d in delta]) for delta in itertools.product((-1, 0, 1), repeat=len(feats))])
-    spread = occupied.select(*cell_cols, "_n", F.explode(offsets).alias("_d")).select(
-        *[(F.col(c) + F.col("_d")[i]).alias(c) for i, c in enumerate(cell_cols)], "_n")
-    density = spread.groupBy(*cell_cols).agg(F.sum("_n").alias("neighbors"))
+
+    def adjacent(cubes: DataFrame, value: str) -> DataFrame:
+        """``value`` of each cube, once for every cube of its neighbourhood."""
+        return cubes.select(*cell_cols, value, F.explode(offsets).alias("_d")).select(
+            *[(F.col(c) + F.col("_d")[i]).alias(c) for i, c in enumerate(cell_cols)], value)
+
+    density = adjacent(occupied, "_n").groupBy(*cell_cols).agg(F.sum("_n").alias("neighbors"))
     density = density.join(occupied.select(*cell_cols), cell_cols, "left_semi")
+    dense = density.withColumn("_dense", F.col("neighbors") >= F.lit(min_points))
+    reached = adjacent(dense, "_dense").groupBy(*cell_cols).agg(F.max("_dense").alias("_clustered"))
+    density = density.join(reached, cell_cols)
     joined = cells.join(density, cell_cols, "left")
-    flag = F.when(F.col("_complete"), F.col("neighbors") < F.lit(min_points))
+    flag = F.when(F.col("_complete"), ~F.col("_clustered"))
     return joined.select(*keep, *feats, F.when(F.col("_complete"), F.col("neighbors")).alias("neighbors"),
                          flag.alias("is_outlier"))

@@ -71,15 +71,14 @@ def _brute_density(df, eps=0.25, min_points=5):
     counts = {}
     for c in map(tuple, cells):
         counts[c] = counts.get(c, 0) + 1
-    neighbors = []
-    for c in map(tuple, cells):
-        total = 0
-        for d in itertools.product((-1, 0, 1), repeat=3):
-            total += counts.get((c[0] + d[0], c[1] + d[1], c[2] + d[2]), 0)
-        neighbors.append(total)
+    def around(c):
+        return [(c[0] + d[0], c[1] + d[1], c[2] + d[2]) for d in itertools.product((-1, 0, 1), repeat=3)]
+
+    near = {c: sum(counts.get(o, 0) for o in around(c)) for c in counts}
+    noise = {c: all(near.get(o, 0) < min_points for o in around(c)) for c in counts}
     out = df.loc[complete, ["station_id", "date"]].copy()
-    out["neighbors"] = neighbors
-    out["is_outlier"] = out["neighbors"] < min_points
+    out["neighbors"] = [near[c] for c in map(tuple, cells)]
+    out["is_outlier"] = [noise[c] for c in map(tuple, cells)]
     return out
 
 
@@ -104,3 +103,12 @@ def test_density_flags_an_isolated_point(spark):
     assert flags[dt.date(2024, 3, 1)] is True
     assert flags[dt.date(2024, 3, 2)] is None
     assert not any(v for d, v in flags.items() if d < dt.date(2024, 3, 1))
+
+
+def test_density_keeps_the_border_of_a_cluster(spark):
+    # Made-up values; with this eps a cube has side 1, so 0, 1 and 2 lie in a row of cubes.
+    values = [0.0] * 4 + [1.0, 2.0, 20.0]
+    df = spark.createDataFrame([("S", i, v) for i, v in enumerate(values)], "station_id string, date int, temp_mean double")
+    got = density_outliers(df, ["temp_mean"], eps=1 / np.std(values), min_points=5).orderBy("date").collect()
+    assert [r.neighbors for r in got] == [5, 5, 5, 5, 6, 2, 1]
+    assert [r.is_outlier for r in got] == [False] * 6 + [True]
