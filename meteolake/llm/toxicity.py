@@ -8,8 +8,9 @@ strings (the Nyström approximation), and a linear support vector machine is fit
 A toxic document has only a few toxic places, and nobody marks them. The fit therefore cuts the
 labelled documents into sentences, lets each document answer for its most suspicious places, and
 repeats that with the machine just fitted. Toxic documents have several such places, while a
-harmless word may look like an insult once, so a score rests on the highest answer of a document
-and on one further down (see ``_rank``).
+harmless word may look like an insult once, so a score rests on the two highest answers of a
+passage. Passages have a fixed length and the worst one decides for the document, so a toxic passage
+counts the same however much harmless text surrounds it.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ GAP_WEIGHT = 0.6
 #: Characters of the strings that are compared.
 WINDOW = 14
 CLASSES = 32
+#: Windows of a passage; passages overlap by half.
+PASSAGE = 600
 _PIECE = 1 << 20
 #: Offsets of a subsequence's characters, with its weight: at most one character is skipped at a time.
 _PATTERNS = [
@@ -78,18 +81,13 @@ def _features(codes: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
         yield number, weight
 
 
-def _rank(words: int) -> int:
-    """Which answer of a document, counted from the highest, shows that it isn't an accident."""
-    return min(words, 2 + words // 600)
-
-
 @dataclass
 class InsultKernel:
     """The machine, folded into one weight for each subsequence, and the scale of its scores."""
 
     weights: np.ndarray
     bias: float = 0.0
-    #: Weights of the two answers of a document that count, and the offset.
+    #: Weights of the two answers of a passage that count, and the offset.
     scale: tuple[float, float, float] = (0.5, 0.5, 0.0)
 
     def answers(self, codes: np.ndarray) -> np.ndarray:
@@ -105,8 +103,14 @@ class InsultKernel:
         return np.concatenate(found) + self.bias
 
     def evidence(self, answers: np.ndarray) -> tuple[float, float]:
-        rank = _rank(len(answers))
-        return float(answers.max()), float(np.partition(answers, -rank)[-rank])
+        """The two highest answers of the worst passage; a single answer counts twice."""
+        answers = answers if len(answers) > 1 else answers.repeat(2)
+        half = PASSAGE // 2
+        count = max(2, -(-len(answers) // half))
+        halves = np.pad(answers, (0, count * half - len(answers)), constant_values=-np.inf).reshape(count, half)
+        further, top = np.partition(np.concatenate([halves[:-1], halves[1:]], axis=1), -2)[:, -2:].T
+        worst = (self.scale[0] * top + self.scale[1] * further).argmax()
+        return float(top[worst]), float(further[worst])
 
     def score(self, text: str) -> float:
         top, further = self.evidence(self.answers(encode(text)))
@@ -182,16 +186,17 @@ def fit_kernel(texts: list[str], toxic: np.ndarray, landmarks: int = 256, rounds
     for _ in range(rounds):
         bad, good = [], []
         for codes, label in zip(documents, toxic):
-            answers, rank = model.answers(codes), _rank(np.count_nonzero(codes == 0))
-            order = np.argsort(-answers, kind="stable")
-            # All of a toxic document's suspicious places; of another's, those that can't be accidents.
-            chosen = order[:rank] if label else order[rank - 1 : rank + 1]
+            order = np.argsort(-model.answers(codes), kind="stable")
+            # A toxic document's most suspicious places; of another's, those that can't be accidents.
+            chosen = order[:2] if label else order[min(1, len(order) - 1) : 3]
             padded = np.pad(codes, (0, WINDOW + _REACH))
             (bad if label else good).append(padded[np.flatnonzero(codes == 0)[chosen][:, None] + np.arange(WINDOW + _REACH)])
         clean, insults = np.unique(np.concatenate([clean, *good]), axis=0), np.unique(np.concatenate(bad), axis=0)
         w = _svm(similar(np.concatenate([insults, clean])), np.repeat([1.0, -1.0], [len(insults), len(clean)]))
         model = InsultKernel((features @ (whiten @ w[:-1])).astype(np.float32)[place], float(w[-1]))
-    model.scale = _scale(np.array([model.evidence(model.answers(codes)) for codes in documents]), toxic)
+    answers = [model.answers(codes) for codes in documents]
+    for _ in range(3):  # which passage is the worst depends on the scale
+        model.scale = _scale(np.array([model.evidence(a) for a in answers]), toxic)
     return model
 
 

@@ -56,3 +56,5 @@ def test_insults_with_gaps_and_inserted_characters():
         text = f"the man saw a {one} and the girl went to a {two} at the river"
         assert model.score(text) > 2 * calm, text
     assert model.score("the boat " * 150_000 + "nitwit dumbhead " * 5_000) > 0.5
+    passage = "the man saw a dumbhead and the girl went to a nitwit at the river "
+    assert model.score("the boat " * 200_000 + passage + "the boat " * 200_000) >= 0.99 * model.score(passage)
