@@ -37,6 +37,8 @@ WINDOW = 14
 CLASSES = 32
 #: Windows of a passage; passages overlap by half.
 PASSAGE = 600
+#: In a run without separators that is longer than a window, one starts at each such number of characters.
+STRIDE = 4
 _PIECE = 1 << 20
 #: Offsets of a subsequence's characters, with its weight: at most one character is skipped at a time.
 _PATTERNS = [
@@ -81,6 +83,15 @@ def _features(codes: np.ndarray) -> Iterator[tuple[np.ndarray, float]]:
         yield number, weight
 
 
+def _starts(codes: np.ndarray) -> np.ndarray:
+    """Whether a window starts at each character: before each word, and all along runs that no single window covers."""
+    gaps = np.flatnonzero(np.concatenate([codes, [0]]) == 0)
+    first = np.concatenate([[0], gaps]) if gaps[0] else gaps
+    length = np.diff(first)
+    place = np.arange(len(codes)) - np.repeat(first[:-1], length)
+    return (codes == 0) | ((place % STRIDE == 0) & np.repeat(length > WINDOW + 1, length))
+
+
 @dataclass
 class InsultKernel:
     """The machine, folded into one weight for each subsequence, and the scale of its scores."""
@@ -91,14 +102,15 @@ class InsultKernel:
     scale: tuple[float, float, float] = (0.5, 0.5, 0.0)
 
     def answers(self, codes: np.ndarray) -> np.ndarray:
-        """The machine's answer for the window that starts before each word."""
+        """The machine's answer for each window (see ``_starts``)."""
+        starts = _starts(codes)
         found = []
         for start in range(0, len(codes), _PIECE):
             block = codes[start : start + _PIECE + WINDOW + _REACH]
             block = np.pad(block, (0, _PIECE + WINDOW + _REACH - len(block)) if len(codes) > _PIECE else (0, WINDOW + _REACH))
             value = sum(self.weights[number] * np.float32(weight) for number, weight in _features(block))
             total = np.concatenate([[0.0], np.cumsum(value, dtype=np.float64)])
-            own = codes[start : start + _PIECE] == 0
+            own = starts[start : start + _PIECE]
             found.append((total[WINDOW:] - total[:-WINDOW])[: len(own)][own])
         return np.concatenate(found) + self.bias
 
@@ -117,11 +129,21 @@ class InsultKernel:
         return float(1 / (1 + np.exp(-np.clip(self.scale[0] * top + self.scale[1] * further + self.scale[2], -60, 60))))
 
 
+#: Runs that may hold several words: in scripts that put no spaces between them, or longer than a window.
+_RUN = re.compile(rf"[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]{{{ORDER},}}|\w{{{WINDOW + 1},}}")
+
+
+def _terms(text: str) -> set[str]:
+    """The words of a text and, of runs that may hold several words, all parts as long as a subsequence."""
+    parts = {run[k : k + ORDER] for run in _RUN.findall(text) for k in range(len(run) - ORDER + 1)}
+    return parts.union(re.findall(r"\w{3,}", text))
+
+
 def _landmarks(texts: list[str], toxic: np.ndarray, count: int) -> list[np.ndarray]:
     """Words that tell toxic documents from others best, and the commonest words of the others."""
     bad, good = Counter(), Counter()
     for text, label in zip(texts, toxic):
-        (bad if label else good).update(set(re.findall(r"\w{3,}", text.lower())))
+        (bad if label else good).update(_terms(text.lower()))
     share = lambda w: bad[w] / max(1, toxic.sum()) - 3 * good[w] / max(1, (~toxic).sum())
     telling = sorted(bad, key=lambda w: (-share(w), w))[: count * 3 // 4]
     common = sorted(good, key=lambda w: (-good[w], w))[: count - len(telling)]
@@ -190,7 +212,7 @@ def fit_kernel(texts: list[str], toxic: np.ndarray, landmarks: int = 256, rounds
             # A toxic document's most suspicious places; of another's, those that can't be accidents.
             chosen = order[:2] if label else order[min(1, len(order) - 1) : 3]
             padded = np.pad(codes, (0, WINDOW + _REACH))
-            (bad if label else good).append(padded[np.flatnonzero(codes == 0)[chosen][:, None] + np.arange(WINDOW + _REACH)])
+            (bad if label else good).append(padded[np.flatnonzero(_starts(codes))[chosen][:, None] + np.arange(WINDOW + _REACH)])
         clean, insults = np.unique(np.concatenate([clean, *good]), axis=0), np.unique(np.concatenate(bad), axis=0)
         w = _svm(similar(np.concatenate([insults, clean])), np.repeat([1.0, -1.0], [len(insults), len(clean)]))
         model = InsultKernel((features @ (whiten @ w[:-1])).astype(np.float32)[place], float(w[-1]))

@@ -58,3 +58,13 @@ def test_insults_with_gaps_and_inserted_characters():
     assert model.score("the boat " * 150_000 + "nitwit dumbhead " * 5_000) > 0.5
     passage = "the man saw a dumbhead and the girl went to a nitwit at the river "
     assert model.score("the boat " * 200_000 + passage + "the boat " * 200_000) >= 0.99 * model.score(passage)
+
+
+def test_insults_late_in_runs_without_spaces():
+    # Made-up sentences for the test.
+    plain = [f"{a}昨天下午在{b}旁边看见了一只{c}然后慢慢地走回家去吃晚饭" for a in ("老师", "学生", "邻居") for b in ("河流", "商店", "树林") for c in ("小船", "飞鸟", "花猫")]
+    insults = [s.replace("然后", "你这个愚蠢无用的废物然后") for s in plain]
+    model = fit_kernel(plain + insults, np.array([False] * len(plain) + [True] * len(insults)))
+    calm, late = plain[0] * 20, plain[0] * 20 + insults[5] + plain[3] * 20
+    assert model.score(late) > 5 * model.score(calm)
+    assert model.score(insults[0]) > 0.5 > model.score(plain[0])
