@@ -38,6 +38,8 @@ ENDED_BY = {
     "option": ({"option"}, {"select", "datalist"}),
     "body": ({"head"}, set()),
 }
+#: What may stand in a head. Any other start tag ends it, and so does text outside these.
+IN_HEAD = {"base", "basefont", "bgsound", "head", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 _HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
 #: Elements nested deeper are read as if they stood side by side.
 MAX_DEPTH = 200
@@ -59,6 +61,8 @@ class TreeBuilder(HTMLParser):
         self.open = [Element("html")]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         ended, within = ENDED_BY.get(tag, (set(), set()))
         if tag in BLOCKS:
             ended, within = ended | {"p"}, within | {"td", "th", "li", "div", "body", "table"} - ended
@@ -71,6 +75,11 @@ class TreeBuilder(HTMLParser):
         if tag not in VOID and len(self.open) < MAX_DEPTH:
             self.open.append(element)
 
+    def _end_head(self) -> None:
+        """Close an open head, unless one of its own elements is open."""
+        if self.open[-1].tag == "head":
+            self.open.pop()
+
     def _end(self, tags: set[str], within: set[str]) -> None:
         """Close the outermost open element of these kinds below the nearest limit."""
         place = None
@@ -91,6 +100,8 @@ class TreeBuilder(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\r\n\f"):
+            self._end_head()
         self.open[-1].inside.append(data)
 
 

@@ -133,6 +133,10 @@ PAGES = {
     "<pre>x\n  y</pre>z": "x\n  y\n\nz",
     "</p></div>stray <unknown>kept</unknown>": "stray kept",
     "a <!-- no --> b": "a b",
+    "<html><head><title>no</title><p>Text": "Text",
+    "<head><meta charset=utf-8> <style>no</style>\n text <b>more</b>": "text more",
+    "<head><title>no</title><script>no</script></head><body>yes": "yes",
+    "<head><noscript><p>no</p></noscript><template><p>no</p></template><div>yes</div>": "yes",
 }
 
 
