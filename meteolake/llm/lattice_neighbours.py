@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from meteolake.llm.components import connected_components, local_roots, spread_blocks
 from meteolake.session import checkpoint_root
 
-#: With these, a pair meets with a chance of about 0.9 at a cosine of 0.9, 0.95 at 0.92 and 0.998 at 0.95.
-TABLES = 12
+#: With these, a pair meets with a chance of about 0.998 at a cosine of 0.9 and 0.999 at 0.92.
+TABLES = 32
 GROUPS = 2
 SCALE = 0.5
 SEED = 20

@@ -110,6 +110,17 @@ def test_lattice_points_are_nearest():
         assert ((row - point) ** 2).sum() <= ((row - point - moves) ** 2).sum(axis=1).min() + 1e-9
 
 
+def test_pairs_at_the_limit_meet_in_some_cell():
+    rng = np.random.default_rng(6)
+    a, b = rng.normal(size=(2, 3000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.9 * a + np.sqrt(1 - 0.9**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    x, y = lattice.cells(a), lattice.cells(b)
+    met = (x[:, :, :1] == y).any(axis=2) | (y[:, :, :1] == x).any(axis=2)
+    assert met.any(axis=1).mean() > 0.99
+
+
 @pytest.mark.parametrize("cell_rows", [12, 2_000])
 def test_vector_groups_against_all_pairs(spark, monkeypatch, cell_rows):
     monkeypatch.setattr(lattice, "CELL_ROWS", cell_rows)
