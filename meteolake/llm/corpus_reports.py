@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.llm.decontamination import find_passages, hit_words
+from meteolake.llm.fertility import quality_verdicts
 from meteolake.llm.host_reputation import judge_urls
 from meteolake.llm.html_text import visible_text
 from meteolake.llm.lattice_neighbours import near_duplicate_vectors
@@ -136,3 +137,10 @@ def run_benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.concat_ws(",", "found.items").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def run_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Word, symbol and repetition counts of every document, and whether rules on them and on its tokens keep it."""
+    judged = quality_verdicts(_table(spark, folder, "documents"), tokenizer_path("piece_bpe_32k.model"))
+    counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *counts, "base_failed", "kept")
