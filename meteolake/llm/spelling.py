@@ -6,8 +6,8 @@ letters, one group a level. A search walks pairs of nodes down together, depth f
 pair as soon as it has spent its surplus or its deficit twice. The words of the leaves that remain
 are compared letter by letter.
 
-One slip also leaves the first or the second half of a word alone. Words that begin or end alike are
-therefore searched together, and each such group is a subtree that any task can take.
+One slip also leaves the first or the second half of a word alone. Words of about the same length that
+begin or end alike are therefore searched together, and any task can take such a group.
 """
 
 from __future__ import annotations
@@ -26,13 +26,14 @@ from meteolake.llm.words import PIECE_BYTES, text_groups
 from meteolake.session import checkpoint_root
 
 #: Runs of the letters A-Z, a-z and U+00C0 to U+00FF, in UTF-8.
-_LETTERS = re.compile(rb"(?:[A-Za-z]|\xC3[\x80-\xBF])+")
+_LETTERS = re.compile(rb"(?:[A-Za-z]+|\xC3[\x80-\xBF])+")
 #: Letter groups in the order of the trie's levels; all other letters are one more group.
 GROUPS = tuple("entaiohrsulcdfgbmzwyqxvpk")
 #: Words of one group that a task searches at once; larger groups are split.
 BLOCK_ROWS = 100_000
-_PAIRS_AT_ONCE = 1 << 20
-_LETTERS_AT_ONCE = 1 << 24
+_GROUP = ["end", "length", "key", "part_a", "part_b"]
+_PAIRS_AT_ONCE = 1 << 16
+_LETTERS_AT_ONCE = 1 << 20
 
 
 def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -44,7 +45,7 @@ def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in text_groups(batch.column(0), 4 * PIECE_BYTES):
+            for texts in text_groups(batch.column(0), 16 * PIECE_BYTES):
                 found: Counter[bytes] = Counter()
                 for raw in texts:
                     found.update(_LETTERS.findall(raw.lower()))
@@ -63,11 +64,12 @@ def trie_pairs(start: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarr
     node, levels = start, []
     for column in counts.T:
         keys, node = np.unique(node * width + column, return_inverse=True)
-        levels.append(keys)
+        levels.append((keys, np.bincount(node)))
     order, ends = np.argsort(node, kind="stable"), np.cumsum(np.bincount(node))
     starts = np.concatenate([[0], ends[:-1]])
 
-    roots = np.unique(start)
+    roots, rows = np.unique(start, return_counts=True)
+    roots = roots[rows > 1]
     waiting = [(0, roots, roots, np.zeros(len(roots), np.int8), np.zeros(len(roots), np.int8))]
     while waiting:
         level, a, b, surplus, deficit = waiting.pop()
@@ -80,7 +82,7 @@ def trie_pairs(start: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarr
                 once = x < y
                 yield order[x[once]], order[y[once]]
             continue
-        keys = levels[level]
+        keys, rows = levels[level]
         low, high = np.searchsorted(keys, a * width), np.searchsorted(keys, (a + 1) * width)
         pair = np.repeat(np.arange(len(a)), high - low)
         child = low[pair] + np.arange(len(pair)) - np.repeat(np.cumsum(high - low) - (high - low), high - low)
@@ -89,8 +91,8 @@ def trie_pairs(start: np.ndarray, counts: np.ndarray) -> Iterator[tuple[np.ndarr
         for step in (-1, 0, 1):
             more, less = surplus[pair] + (step == 1), deficit[pair] + (step == -1)
             other = np.minimum(np.searchsorted(keys, same + step), len(keys) - 1)
-            # A pair of different nodes is walked in one order only.
-            going = (keys[other] == same + step) & (child <= other) & (more <= 1) & (less <= 1)
+            # A pair of different nodes is walked in one order only; one row makes no pair with itself.
+            going = (keys[other] == same + step) & (child + (rows[child] == 1) <= other) & (more <= 1) & (less <= 1)
             below.append([x[going] for x in (child, other, more, less)])
         waiting.append((level + 1, *map(np.concatenate, zip(*below))))
 
@@ -129,8 +131,8 @@ def one_slip(letters: np.ndarray, starts: np.ndarray, sizes: np.ndarray, i: np.n
     return result
 
 
-def _search(batches: Iterator[pa.RecordBatch], half: int) -> Iterator[pa.RecordBatch]:
-    """The near words among rows (end, key, part_a, part_b, slice, word, n), sorted by the first four columns."""
+def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The near words among rows (*_GROUP, slice, word, n), sorted by group."""
 
     def near(rows: pa.Table) -> pa.RecordBatch:
         words = rows["word"].to_pylist()
@@ -142,14 +144,16 @@ def _search(batches: Iterator[pa.RecordBatch], half: int) -> Iterator[pa.RecordB
         place = np.repeat(np.arange(len(words)), sizes) * (len(GROUPS) + 1) + group[letters]
         counts = np.bincount(place, minlength=len(words) * (len(GROUPS) + 1)).reshape(len(words), -1)
         slices, split = rows["slice"].to_numpy(), rows["part_a"].to_numpy() != rows["part_b"].to_numpy()
-        at_end = rows["end"].to_numpy()
+        length, at_end = rows["length"].to_numpy(), rows["end"].to_numpy()
         pairs = [(np.zeros(0, np.int64),) * 2]
         for i, j in trie_pairs(np.cumsum(np.concatenate([[0], _borders(rows)])), counts):
-            # A split group's slices are compared within themselves in a part of their own.
-            i, j = (x[~split[i] | (slices[i] != slices[j])] for x in (i, j))
+            # Two words belong to the group of the shorter one's length. The slices of a split group
+            # are compared within themselves in a part of their own.
+            here = (np.minimum(sizes[i], sizes[j]) == length[i]) & (~split[i] | (slices[i] != slices[j]))
+            i, j = i[here], j[here]
             i, j = (x[one_slip(letters, starts, sizes, i, j)] for x in (i, j))
             # Words that also begin alike are found by their beginnings.
-            new = [not e or words[x][:half] != words[y][:half] for e, x, y in zip(at_end[i], i, j)]
+            new = [not e or words[x][: m // 2] != words[y][: m // 2] for e, m, x, y in zip(at_end[i], length[i], i, j)]
             pairs.append((i[new], j[new]))
         i, j = (np.concatenate(x) for x in zip(*pairs))
         a, b = np.concatenate([i, j]), np.concatenate([j, i])
@@ -169,24 +173,27 @@ def _search(batches: Iterator[pa.RecordBatch], half: int) -> Iterator[pa.RecordB
 def _borders(rows: pa.Table) -> np.ndarray:
     """For each row but the first, whether it begins another group or part."""
     border = np.zeros(len(rows) - 1, bool)
-    for name in ("end", "key", "part_a", "part_b"):
+    for name in _GROUP:
         values = rows[name].to_numpy()
         border |= values[1:] != values[:-1]
     return border
 
 
-def near_words(words: DataFrame, min_length: int, block_rows: int = BLOCK_ROWS) -> DataFrame:
+def near_words(words: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """All ordered pairs ``word``, ``near`` of words one slip apart, with ``near_n``.
 
-    ``words`` has ``word``, distinct and of at least ``min_length`` letters up to U+00FF, and ``n``.
+    ``words`` has ``word``, distinct and of letters up to U+00FF, and ``n``. A word is in four groups:
+    those of words as long or one longer, and as long or one shorter, that share half the shorter length
+    with it, at the beginning or at the end.
     """
-    half = min_length // 2
-    ends = [F.struct(F.lit(k).alias("end"), F.xxhash64(part).alias("key")) for k, part in enumerate((F.left("word", F.lit(half)), F.right("word", F.lit(half))))]
-    rows = words.select("word", "n", F.explode(F.array(*ends)).alias("e")).select("e.*", "word", "n")
-    group = ["end", "key", "part_a", "part_b"]
-    split = spread_blocks(rows, ["end", "key"], "word", block_rows).select(*group, "slice", "word", "n")
-    sorted_rows = split.repartition(*group).sortWithinPartitions(*group)
-    return sorted_rows.mapInArrow(lambda b: _search(b, half), "word string, near string, near_n long")
+    halves = []
+    for length in (F.length("word"), F.length("word") - 1):
+        half = F.floor(length / 2).cast("int")
+        for end, part in enumerate((F.left("word", half), F.right("word", half))):
+            halves.append(F.struct(F.lit(end).alias("end"), length.alias("length"), F.xxhash64(part).alias("key")))
+    rows = words.select("word", "n", F.explode(F.array(*halves)).alias("e")).select("e.*", "word", "n")
+    split = spread_blocks(rows, ["end", "length", "key"], "word", block_rows).select(*_GROUP, "slice", "word", "n")
+    return split.repartition(*_GROUP).sortWithinPartitions(*_GROUP).mapInArrow(_search, "word string, near string, near_n long")
 
 
 def spelling_forms(words: DataFrame, min_length: int = 7, min_n: int = 2, times: int = 10) -> DataFrame:
@@ -201,7 +208,7 @@ def spelling_forms(words: DataFrame, min_length: int = 7, min_n: int = 2, times:
     checkpoint_root(words.sparkSession)
     words = words.where((F.length("word") >= min_length) & (F.col("n") >= min_n)).select("word", "n").checkpoint()
     best = F.min(F.struct((-F.col("near_n")).alias("minus"), "near")).alias("best")
-    near = near_words(words, min_length).groupBy("word").agg(F.count("*").alias("n_near"), best)
+    near = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), best)
     usual = -F.col("best.minus") >= times * F.col("n")
     forms = words.join(near, "word", "left").select(
         "word", "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),

@@ -48,8 +48,9 @@ def test_forms_and_roots(spark, counts):
 
 
 def test_split_groups_give_each_pair_once(spark, counts):
+    counts = counts | {w: 5 for w in ("a", "b", "ab", "ba", "abc", "bc", "é")}
     words = spark.createDataFrame(counts.items(), "word string, n long")
-    found = Counter((r.word, r.near) for r in near_words(words, 7, block_rows=20).collect())
+    found = Counter((r.word, r.near) for r in near_words(words, block_rows=20).collect())
     assert found == Counter((a, b) for a in counts for b in counts if one_slip(a, b))
 
 
