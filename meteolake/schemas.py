@@ -46,6 +46,15 @@ PAYLOADS = T.StructType([
     T.StructField("body", T.StringType(), True),
 ])
 
+# Requests that delivered no usable data, with the reason.
+FAILED = T.StructType([
+    T.StructField("request_id", T.LongType(), True),
+    T.StructField("station_id", T.StringType(), True),
+    T.StructField("window_start", T.DateType(), True),
+    T.StructField("status", T.IntegerType(), True),
+    T.StructField("reason", T.StringType(), True),
+])
+
 STATIONS = T.StructType([
     T.StructField("station_id", T.StringType(), True),
     T.StructField("province", T.StringType(), True),

@@ -30,13 +30,13 @@ def read_table(
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read a Parquet table with ``schema``, or an empty frame of that schema if it does not exist yet.
+def read_or_empty(spark: SparkSession, path: str, schema: T.StructType, kind: str = "parquet") -> DataFrame:
+    """Read a table with ``schema``, or an empty frame of that schema if it does not exist yet.
 
     Lets a job that appends to or merges into a table also make its first load.
     """
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.schema(schema).format(kind).load(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
             raise

@@ -13,7 +13,7 @@ import pytest
 from meteolake.plans import fact_loading, ingest, raw_cleaning
 from meteolake.plans.stream_landing import run_ingest_payload_stream
 from meteolake.sources.tables import read_table, table_path
-from meteolake.streaming.payload_stream import read_landed, run_stream
+from meteolake.streaming.payload_stream import run_stream
 from tests.oracle import assert_same_rows, duck_rows, sql_text
 
 FACT_KEY = ["date", "station_id"]
@@ -57,8 +57,7 @@ def test_load_dimensions_rejects_bad_codes(spark, small_dir, tmp_path):
 
 
 def test_ingest_payloads_lands_new_stations_once(spark, medium_dir, tmp_path):
-    landed = str(tmp_path / "landed")
-    read_table(spark, medium_dir, "readings").write.parquet(landed)
+    landed = ingest.write_landed_table(read_table(spark, medium_dir, "readings"), str(tmp_path / "landed"))
     rows = ingest.run_ingest_payloads(spark, medium_dir, landed)
     assert_same_rows(rows.collect(), duck_rows(medium_dir, sql_text("meteolake.plans", "ingest_payloads")))
     assert ingest.run_ingest_payloads(spark, medium_dir, landed).count() == 0
@@ -74,14 +73,14 @@ def test_stream_resumes_without_loss_or_repeats(spark, medium_dir, tmp_path):
     half = len(parts) // 2
     for i, part in enumerate(parts[:half]):
         pq.write_table(part, source / f"part-{i:03d}.parquet")
-    run_stream(spark, str(source), f"{out}/landed", f"{out}/failed", f"{out}/checkpoint", stations,
+    run_stream(spark, str(source), f"{out}/store", f"{out}/checkpoint", stations,
                max_files_per_trigger=1)
     for i, part in enumerate(parts[half:], start=half):
         pq.write_table(part, source / f"part-{i:03d}.parquet")
-    run_stream(spark, str(source), f"{out}/landed", f"{out}/failed", f"{out}/checkpoint", stations,
+    run_stream(spark, str(source), f"{out}/store", f"{out}/checkpoint", stations,
                max_files_per_trigger=2)
-    run_stream(spark, str(source), f"{out}/landed", f"{out}/failed", f"{out}/checkpoint", stations)
-    got = read_landed(spark, f"{out}/landed").collect()
+    run_stream(spark, str(source), f"{out}/store", f"{out}/checkpoint", stations)
+    got = ingest.read_landed(spark, f"{out}/store").collect()
     assert_same_rows(got, duck_rows(medium_dir, sql_text("meteolake.plans", "ingest_payload_stream")))
 
 
@@ -108,4 +107,4 @@ def test_first_loads_create_the_tables(spark, small_dir, tmp_path):
     assert merged.count() > 0
     landed = str(tmp_path / "new_landed")
     rows = ingest.run_ingest_payloads(spark, small_dir, landed)
-    assert spark.read.parquet(landed).count() == rows.count()
+    assert ingest.read_landed(spark, landed).count() == rows.count()
