@@ -39,3 +39,15 @@ def text_to_date(c: Column) -> Column:
 def text_to_timestamp_ntz(c: Column) -> Column:
     """ISO local date-time text -> timestamp without time zone; junk -> NULL."""
     return F.when(c.rlike(TIMESTAMP_PATTERN), c.try_cast("timestamp_ntz"))
+
+
+def dms_to_degrees(text: Column, positive: str, negative: str) -> Column:
+    """A coordinate such as ``434710N`` in decimal degrees: degrees, two digits each of minutes and seconds, direction.
+
+    ``negative`` is the direction that counts below zero. Other text gives NULL, and so do minutes or
+    seconds above 59.
+    """
+    pattern = f"^([0-9]+)([0-5][0-9])([0-5][0-9])([{positive}{negative}])$"
+    degrees, minutes, seconds = (F.regexp_extract(text, pattern, k).try_cast("double") for k in (1, 2, 3))
+    size = degrees + (minutes * 60 + seconds) / 3600
+    return F.when(text.endswith(negative), -size).otherwise(size)

@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteolake.operators.common import broadcast_checked
+
 
 def _ring_sums(ring: Column) -> Column:
     """Shoelace sums of a closed ring: (2A, 6A*cx, 6A*cy) with signed A."""
@@ -60,3 +62,42 @@ def areas_without_data(areas: DataFrame, metrics: DataFrame, on: str = "province
     """Areas with no metric row or a NULL metric."""
     present = metrics.where(F.col(value).isNotNull()).select(on)
     return areas.join(present, on, "left_anti")
+
+
+def _ring_holds(ring: Column, x: Column, y: Column) -> Column:
+    """Whether a ray from the point to the east crosses the closed ring an odd number of times."""
+
+    def crossed(i: Column) -> Column:
+        x0, y0, x1, y1 = ring[i][0], ring[i][1], ring[i + 1][0], ring[i + 1][1]
+        return ((y0 > y) != (y1 > y)) & (x < (x1 - x0) * (y - y0) / (y1 - y0) + x0)
+
+    edges = F.when(F.size(ring) >= 2, F.sequence(F.lit(0), F.size(ring) - 2)).otherwise(F.array().cast("array<int>"))
+    return F.size(F.filter(edges, crossed)) % 2 == 1
+
+
+#: Polygons, once for each square degree that they touch, that a join may broadcast.
+BROADCAST_POLYGONS = 2_000
+
+
+def locate_points(points: DataFrame, areas: DataFrame, x: str, y: str, key: str = "province_code", out: str = "located") -> DataFrame:
+    """Add ``out``: the smallest ``key`` of the areas that hold each point, or NULL.
+
+    A point lies in an area if it is inside the first ring of one of its polygons and in none of that
+    polygon's other rings. Points and polygons meet by square degree, so a point is only held
+    against the polygons around it. Points without a coordinate lie nowhere; all rows are kept.
+    """
+    shapes = areas.select(F.col(key).alias("_key"), F.explode("polygons").alias("_rings")).where(F.size("_rings") > 0)
+
+    def squares(axis: int) -> Column:
+        values = F.transform(F.col("_rings")[0], lambda p: F.floor(p[axis]).cast("int"))
+        return F.explode(F.sequence(F.array_min(values), F.array_max(values)))
+
+    shapes = shapes.where(F.size(F.col("_rings")[0]) > 0).withColumn("_column", squares(0)).withColumn("_row", squares(1))
+    places = points.select(F.col(x).alias("_x"), F.col(y).alias("_y")).where("_x is not null and _y is not null").distinct()
+    places = places.withColumns({"_column": F.floor("_x").cast("int"), "_row": F.floor("_y").cast("int")})
+    met = places.join(broadcast_checked(shapes, BROADCAST_POLYGONS), ["_column", "_row"])
+    inside = _ring_holds(F.col("_rings")[0], F.col("_x"), F.col("_y"))
+    hole = F.exists(F.slice("_rings", 2, F.greatest(F.size("_rings"), F.lit(1))), lambda ring: _ring_holds(ring, F.col("_x"), F.col("_y")))
+    found = met.where(inside & ~hole).groupBy("_x", "_y").agg(F.min("_key").alias(out))
+    others = [c for c in points.columns if c != out]
+    return points.join(found, (F.col(x) == F.col("_x")) & (F.col(y) == F.col("_y")), "left").select(*others, out)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.functions.names import title_case
+from meteolake.functions.parsing import dms_to_degrees
 from meteolake.operators import geometry, summaries
 from meteolake.operators.common import broadcast_checked, broadcast_keyed
-from meteolake.operators.dimensions import typed_provinces
+from meteolake.operators.dimensions import canonicalize, resolve_codes, typed_provinces
 from meteolake.operators.filters import filter_members
 from meteolake.plans.observation_reports import run_province_summary
 from meteolake.sources.boundaries import read_boundaries
@@ -107,3 +108,24 @@ def run_seasonal_anomaly_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map of how much warmer or cooler this summer was than the base year's."""
     return anomaly_map(read_table(spark, data_dir, "observations"), typed_provinces(read_table(spark, data_dir, "provinces")),
                        _areas(spark, data_dir))
+
+
+def locate_stations(stations: DataFrame, areas: DataFrame, aliases: DataFrame, provinces_typed: DataFrame) -> DataFrame:
+    """Every station with the province that its coordinates lie in, the one that it states, and whether they agree.
+
+    ``agrees`` is NULL if either is missing.
+    """
+    placed = stations.select(
+        "station_id", "province", dms_to_degrees(F.col("latitude"), "N", "S").alias("latitude"),
+        dms_to_degrees(F.col("longitude"), "E", "W").alias("longitude"))
+    located = geometry.locate_points(placed, areas, "longitude", "latitude", out="located_code")
+    stated = resolve_codes(canonicalize(located, aliases), provinces_typed, out="stated_code")
+    return stated.select(
+        "station_id", "latitude", "longitude", F.col("located_code").cast("smallint").alias("located_code"),
+        F.col("stated_code").cast("smallint").alias("stated_code"), (F.col("located_code") == F.col("stated_code")).alias("agrees"))
+
+
+def run_locate_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The province of every catalogue station by its coordinates, beside the stated one."""
+    return locate_stations(read_table(spark, data_dir, "stations"), _areas(spark, data_dir), read_table(spark, data_dir, "province_aliases"),
+                           typed_provinces(read_table(spark, data_dir, "provinces")))
