@@ -1,8 +1,9 @@
 """SentencePiece encoding and decoding on the tokenizers library.
 
 The model file is a protocol buffer. Its normaliser, white-space marker, piece scores and byte
-fallback are rebuilt as a pipeline of the tokenizers library, which encodes batches on several
-threads. Every distinct word is checked against the sentencepiece library when it is first met.
+fallback are rebuilt as a pipeline of the tokenizers library, which encodes batches on as many
+threads as a task has cores (``spark.task.cpus``). Every distinct word is checked against the
+sentencepiece library when it is first met.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,8 @@ from meteolake.llm.words import WordEncoder, one_thread_per_core, text_groups
 MARK = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNIGRAM, BPE = 1, 2
+#: Distinct words whose ids a task keeps.
+REMEMBERED = 100_000
 #: A word with the spaces before it; spaces at the end of a text belong to its last word.
 _WORD = re.compile(rb" +[^ ]+(?: +\Z)?| +\Z")
 
@@ -126,28 +129,36 @@ class PieceModel:
 
 
 class PieceCodec:
-    """Encode and decode texts with the rebuilt pipeline.
+    """Encode and decode texts with the rebuilt pipeline, each part of which is built when first needed.
 
     What it encodes is compared with the sentencepiece library, word by word for models whose
-    words have ids of their own, else text by text; where the two differ, that library's ids hold
+    words have ids of their own, else text by text; where the two differ, ids are corrected
     and ``differing`` counts them.
     """
 
     def __init__(self, raw: bytes):
-        model = PieceModel.parse(raw)
-        self.tokenizer, self.reference = model.tokenizer(), sentencepiece.SentencePieceProcessor(model_proto=raw)
-        self.words = WordEncoder(self._checked) if model.separable() else None
+        self.raw, self.model = raw, (model := PieceModel.parse(raw))
+        self.words = WordEncoder(self._checked, REMEMBERED) if model.separable() else None
         self.differing = 0
         # The last entry stands for ids that the model doesn't have.
         self.texts, self.dummy_prefix = pa.array([*model.texts(), b""], pa.binary()), model.dummy_prefix
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        return self.model.tokenizer()
+
+    @cached_property
+    def reference(self) -> sentencepiece.SentencePieceProcessor:
+        return sentencepiece.SentencePieceProcessor(model_proto=self.raw)
+
     def _checked(self, texts: list[str]) -> list[list[int]]:
         # A word begins with the space before it, which the encoders add to any text themselves.
         texts = [t[1:] for t in texts] if self.words else texts
         ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        right = self.reference.encode(texts, num_threads=1)
-        self.differing += sum(a != b for a, b in zip(ids, right))
-        return right
+        for k, right in enumerate(self.reference.encode(texts, num_threads=1)):
+            if ids[k] != right:
+                ids[k], self.differing = right, self.differing + 1
+        return ids
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
         if not self.words:
@@ -180,7 +191,7 @@ class PieceCodec:
 
 @lru_cache(maxsize=1)
 def _codec(raw: bytes) -> PieceCodec:
-    """One codec for each Python worker, with the words that it has met."""
+    """One codec for each task, with the words that it has met."""
     one_thread_per_core()
     return PieceCodec(raw)
 
@@ -203,6 +214,7 @@ def encode_pieces(text: Column | str, model_file: str) -> Column:
         for texts in batches:
             for some in text_groups(texts):  # a batch's ids take more memory than its texts
                 yield _codec(raw).encode(some)
+        _codec.cache_clear()  # the worker goes on to other work
 
     return encode(text)
 
@@ -220,5 +232,6 @@ def decode_pieces(ids: Column | str, model_file: str) -> Column:
         for arrays in batches:
             for start in range(0, len(arrays), 256):
                 yield pa.array(_codec(raw).decode(arrays[start : start + 256]), pa.string())
+        _codec.cache_clear()
 
     return decode(ids)

@@ -16,7 +16,7 @@ import re
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -161,7 +161,33 @@ def _encoder(model: str, by_word: bool) -> WordEncoder:
     one_thread_per_core()
     tokenizer = Tokenizer.from_str(model)
     whole = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    return WordEncoder(whole) if by_word else WordEncoder(whole, 0)
+    return WordEncoder(word_groups(whole)) if by_word else WordEncoder(whole, 0)
+
+
+def word_groups(whole: Callable[[list[str]], list[list[int]]], size: int = 100) -> Callable[[list[str]], list[list[int]]]:
+    """Encode words joined in groups, which is quicker than one by one, and part their ids again.
+
+    A bar stands between two words. Words that hold a bar themselves are encoded alone, and so are all
+    words if the vocabulary has no single id for it.
+    """
+    bar = whole(["|"])[0]
+
+    def encode(words: list[str]) -> list[list[int]]:
+        plain = [w for w in words if "|" not in w] if len(bar) == 1 else []
+        found = {}
+        groups = [plain[i : i + size] for i in range(0, len(plain), size)]
+        for group, ids in zip(groups, whole([" | ".join(group) for group in groups])):
+            ids.append(bar[0])
+            start = 0
+            for word in group:
+                end = ids.index(bar[0], start)
+                found[word] = ids[start:end]
+                start = end + 1
+        rest = [w for w in words if w not in found]
+        found.update(zip(rest, whole(rest)))
+        return [found[w] for w in words]
+
+    return encode
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, by_word: bool = False) -> list[dict]:

@@ -64,6 +64,22 @@ def test_codec_needs_no_correction(piece_file):
     assert codec.differing == 0
 
 
+def test_encoded_ids_are_the_rebuilt_pipelines_own(piece_file, monkeypatch):
+    with open(piece_file, "rb") as file:
+        codec = PieceCodec(file.read())
+    monkeypatch.setattr(type(codec.reference), "encode", lambda self, texts, **_: [[1] if t == "wrong" else codec.tokenizer.encode(t, add_special_tokens=False).ids for t in texts])
+    ids = codec.encode([b"some wrong words"]).to_pylist()[0]
+    assert codec.differing == 1 and ids == [*codec.tokenizer.encode("some").ids, 1, *codec.tokenizer.encode("words").ids]
+
+
+def test_words_encoded_in_groups_have_their_own_ids():
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    whole = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    words = ["it's", "a|b", "|", "||", "Été.", "x<|endoftext|>y", "日本", "\x85", "\u3000", "end", "'s", "¦", "｜"] + [f"w{k}," for k in range(300)]
+    assert blocks.word_groups(whole, 7)(words) == whole(words)
+    assert blocks.word_groups(lambda texts: [[1, 2]] * len(texts))(["a", "b"]) == [[1, 2]] * 2
+
+
 def _message(*fields):
     """A protocol buffer message of (number, value) fields."""
     out = b""
