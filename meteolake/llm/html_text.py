@@ -8,6 +8,7 @@ the cells of a table line up in columns.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -17,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-UNSEEN = {"head", "script", "style", "template", "noscript", "title", "iframe", "object", "svg", "canvas", "audio", "video", "select", "textarea", "datalist"}
+UNSEEN = {"head", "script", "style", "template", "noscript", "title", "iframe", "object", "svg", "canvas", "audio", "video", "datalist"}
 #: Blocks with an empty line before and after them, and blocks that only begin a line.
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "figure", "hr"}
 BLOCKS = SPACED | {
@@ -41,8 +42,10 @@ ENDED_BY = {
 #: What may stand in a head. Any other start tag ends it, and so does text outside these.
 IN_HEAD = {"base", "basefont", "bgsound", "head", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 _HIDING = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
-#: Elements nested deeper are read as if they stood side by side.
+#: Visible elements nested deeper add their text to the element around them, without a layout of their own.
 MAX_DEPTH = 200
+#: Columns are padded as long as that adds at most so many spaces for each character of the table.
+PADDING = 20
 
 
 @dataclass
@@ -50,6 +53,8 @@ class Element:
     tag: str
     hidden: bool = False
     start: int = 1
+    span: int = 1
+    chosen: bool = False
     inside: list[Element | str] = field(default_factory=list)
 
 
@@ -59,6 +64,12 @@ class TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open = [Element("html")]
+        self.tags = Counter()
+
+    def parse_comment(self, i: int, report: bool = True) -> int:
+        """A comment without an end goes on to the end of the page."""
+        end = super().parse_comment(i, report)
+        return len(self.rawdata) if end < 0 else end
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
@@ -69,32 +80,54 @@ class TreeBuilder(HTMLParser):
         self._end(ended, within)
         given = dict(attrs)
         hidden = "hidden" in given or given.get("aria-hidden") == "true" or bool(_HIDING.search(given.get("style") or ""))
-        start = given.get("start") or ""
-        element = Element(tag, hidden or tag in UNSEEN, int(start) if re.fullmatch(r"-?\d{1,9}", start, re.A) else 1)
-        self.open[-1].inside.append(element)
-        if tag not in VOID and len(self.open) < MAX_DEPTH:
+        start, span = given.get("start") or "", given.get("colspan") or ""
+        element = Element(
+            tag,
+            hidden or tag in UNSEEN,
+            int(start) if re.fullmatch(r"-?\d{1,9}", start, re.A) else 1,
+            max(1, int(span)) if re.fullmatch(r"\d{1,3}", span, re.A) else 1,
+            "selected" in given or "multiple" in given,
+        )
+        around = self.open[-1].inside
+        if len(self.open) < MAX_DEPTH or element.hidden or tag in VOID:
+            around.append(element)
+        else:
+            if tag in BLOCKS:
+                around.append(Element(tag))
+            element.inside = around
+        if tag not in VOID:
             self.open.append(element)
+            self.tags[tag] += 1
+
+    def _close(self, place: int) -> None:
+        """Close the open elements from a place on."""
+        self.tags.subtract(e.tag for e in self.open[place:])
+        del self.open[place:]
 
     def _end_head(self) -> None:
         """Close an open head, unless one of its own elements is open."""
         if self.open[-1].tag == "head":
-            self.open.pop()
+            self._close(-1)
 
     def _end(self, tags: set[str], within: set[str]) -> None:
         """Close the outermost open element of these kinds below the nearest limit."""
         place = None
+        if not any(self.tags[t] for t in tags):
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k].tag in within:
                 break
             if self.open[k].tag in tags:
                 place = k
         if place:
-            del self.open[place:]
+            self._close(place)
 
     def handle_endtag(self, tag: str) -> None:
+        if not self.tags[tag]:
+            return
         for k in range(len(self.open) - 1, 0, -1):
             if self.open[k].tag == tag:
-                del self.open[k:]
+                self._close(k)
                 return
             if self.open[k].tag in ("td", "th", "table") and tag not in BLOCKS:
                 return
@@ -154,6 +187,12 @@ def _render(element: Element, out: _Lines, kept: bool = False) -> None:
         elif part.tag == "br":
             out.lines.append(out.line.rstrip(" "))
             out.line = ""
+        elif part.tag == "select":
+            options = list(_options(part))
+            chosen = options if part.chosen else [o for o in options if o.chosen][-1:] or options[:1]
+            for option in chosen:
+                out.text(" ", False)
+                _render(option, out)
         elif part.tag == "table":
             out.end(True)
             out.block(_table(part))
@@ -166,11 +205,17 @@ def _render(element: Element, out: _Lines, kept: bool = False) -> None:
             spaced = part.tag in SPACED and not (part.tag in ("ul", "ol") and element.tag == "li")
             if part.tag in BLOCKS:
                 out.end(spaced)
-            _render(part, out, kept or part.tag == "pre")
+            _render(part, out, kept or part.tag in ("pre", "textarea"))
             if part.tag in BLOCKS:
                 out.end(spaced)
 
 
+def _options(element: Element) -> Iterator[Element]:
+    for part in element.inside:
+        if isinstance(part, Element) and not part.hidden:
+            yield from [part] if part.tag == "option" else _options(part)
+
+
 def _lines(element: Element) -> list[str]:
     out = _Lines()
     _render(element, out)
@@ -196,18 +241,31 @@ def _rows(element: Element) -> Iterator[list[Element] | Element]:
 
 
 def _table(element: Element) -> list[str]:
-    rows = [[_lines(c) for c in row] if isinstance(row, list) else _lines(Element("div", inside=[row])) for row in _rows(element)]
-    grid = [row for row in rows if row and isinstance(row[0], list)]
-    widths = [max(len(line) for row in grid if k < len(row) for line in row[k] or [""]) for k in range(max(map(len, grid), default=0))]
-    # A column whose cells hold whole paragraphs isn't padded to them.
-    widths = [min(w, 40) for w in widths]
+    """The lines of a table; a cell that spans columns takes their width."""
+    rows, widths, text, height = [], Counter(), 0, 0
+    for row in _rows(element):
+        if not isinstance(row, list):
+            rows.append(_lines(Element("div", inside=[row])))
+            continue
+        cells, column = [], 0
+        for cell in row:
+            lines = _lines(cell)
+            text += sum(map(len, lines))
+            if cell.span == 1:
+                widths[column] = max(widths[column], *map(len, lines or [""]), 0)
+            cells.append((lines, range(column, column + cell.span)))
+            column += cell.span
+        rows.append(cells)
+        height += max([1, *(len(lines) for lines, _ in cells)])
+    if height * widths.total() > PADDING * text + 10_000:
+        widths.clear()
     out = []
     for row in rows:
         if not row or isinstance(row[0], str):
             out += row
             continue
-        for k in range(max(1, *map(len, row))):
-            cells = [(cell[k] if k < len(cell) else "").ljust(width) for cell, width in zip(row, widths)]
+        for k in range(max(1, *(len(lines) for lines, _ in row))):
+            cells = [(lines[k] if k < len(lines) else "").ljust(sum(widths[c] + 2 for c in columns) - 2) for lines, columns in row]
             out.append("  ".join(cells).rstrip(" "))
     return out
 

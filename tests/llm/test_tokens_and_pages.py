@@ -1,6 +1,7 @@
 """Token counts, codecs and files against the tokenizer libraries; page text by hand-worked cases."""
 
 import os
+import time
 import zlib
 
 import numpy as np
@@ -165,3 +166,29 @@ def test_deep_and_long_pages(spark):
     pages = spark.createDataFrame([(deep,), (long,), (None,), ("<p",)], "html string")
     texts = [r[0] for r in pages.select(visible_text("html")).collect()]
     assert texts[0] == "x" and texts[1].count("word") == 20_000 and texts[2] == ""
+
+
+def test_hidden_parts_stay_hidden_at_any_depth():
+    deep = "<span>" * 5000 + "<script>no()</script>seen<b hidden>not<i>this</i></b>" + "</span>" * 5000 + "<p>after"
+    assert page_text(deep) == "seen\n\nafter"
+    assert page_text("<section>" * 50_000 + "x" + "</section>" * 50_000).strip() == "x"
+
+
+def test_comments_without_an_end_show_nothing():
+    start = time.perf_counter()
+    assert page_text("<p>a</p>" + "<!-- b <p>" * 100_000) == "a"
+    assert time.perf_counter() - start < 1
+    assert page_text("<script><!-- x()</script><p>a<!-- b --><p>c") == "a\n\nc"
+
+
+def test_tables_line_up_after_long_and_spanning_cells():
+    long = "x" * 60
+    page = f"<table><tr><td>{long}<td>b<td>c<tr><td>a<td>bb<td>cc<tr><td colspan=2>wide<td>d</table>"
+    assert page_text(page).split("\n") == [f"{long}  b   c", f"{'a':60}  bb  cc", f"{'wide':64}  d"]
+
+
+def test_form_fields_show_what_a_browser_shows():
+    options = "<option>one<option selected>two<option>three"
+    assert page_text(f"a <select>{options}</select> b <textarea>c\n d</textarea>") == "a two b c\n d"
+    assert page_text("<select><optgroup><option>one<option>two</select>") == "one"
+    assert page_text(f"<select multiple>{options}</select><select></select>") == "one two three"
