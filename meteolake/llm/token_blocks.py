@@ -18,16 +18,18 @@ import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from meteolake.llm.words import WordEncoder, one_thread_per_core, text_groups
+from meteolake.llm.words import one_thread_per_core
 
 MAGIC = b"TOKBLK01"
 BLOCK = 1024
@@ -155,39 +157,74 @@ class TokenFile:
             k = stop
 
 
+Encoder = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+Whole = Callable[[list[str]], list[list[int]]]
+
+
 @lru_cache(maxsize=1)
-def _encoder(model: str, by_word: bool) -> WordEncoder:
-    """One encoder for each Python worker, with the words that it has met."""
+def _encoder(model: str, by_word: bool) -> Encoder:
+    """One encoder for each Python worker: all ids of some texts in order, and how many each text has."""
     one_thread_per_core()
     tokenizer = Tokenizer.from_str(model)
     whole = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    return WordEncoder(word_groups(whole)) if by_word else WordEncoder(whole, 0)
+    return WordEncoder(whole) if by_word else lambda texts: _flat(whole(texts.to_pylist()))
+
 
+def _flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    return np.fromiter(chain.from_iterable(lists), np.uint32), np.fromiter(map(len, lists), np.int64, len(lists))
 
-def word_groups(whole: Callable[[list[str]], list[list[int]]], size: int = 100) -> Callable[[list[str]], list[list[int]]]:
-    """Encode words joined in groups, which is quicker than one by one, and part their ids again.
 
-    A bar stands between two words. Words that hold a bar themselves are encoded alone, and so are all
-    words if the vocabulary has no single id for it.
+class WordEncoder:
+    """Encodes every distinct word of some texts once and remembers the first ones for later texts.
+
+    Words are encoded in groups, which is quicker than one by one, with a bar between two words to
+    part their ids by. Words that hold a bar themselves are encoded alone, and so are all words if the
+    vocabulary has no single id for it.
     """
-    bar = whole(["|"])[0]
-
-    def encode(words: list[str]) -> list[list[int]]:
-        plain = [w for w in words if "|" not in w] if len(bar) == 1 else []
-        found = {}
-        groups = [plain[i : i + size] for i in range(0, len(plain), size)]
-        for group, ids in zip(groups, whole([" | ".join(group) for group in groups])):
-            ids.append(bar[0])
-            start = 0
-            for word in group:
-                end = ids.index(bar[0], start)
-                found[word] = ids[start:end]
-                start = end + 1
-        rest = [w for w in words if w not in found]
-        found.update(zip(rest, whole(rest)))
-        return [found[w] for w in words]
-
-    return encode
+
+    def __init__(self, whole: Whole, remembered: int = 300_000, group: int = 100):
+        self.whole, self.remembered, self.group = whole, remembered, group
+        self.bar = whole(["|"])[0]
+        self.words = pa.array([], pa.string())
+        self.ids, self.sizes = np.zeros(0, np.uint32), np.zeros(0, np.int64)
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        split = pc.ascii_split_whitespace(texts)
+        coded = split.flatten().dictionary_encode()
+        place = pc.index_in(coded.dictionary, value_set=self.words).fill_null(-1).to_numpy().astype(np.int64)
+        barred = pc.match_substring(coded.dictionary, "|").to_numpy(zero_copy_only=False) | (len(self.bar) != 1)
+        joined, alone = np.flatnonzero((place < 0) & ~barred), np.flatnonzero((place < 0) & barred)
+        new = coded.dictionary.take(pa.array(np.concatenate([joined, alone])))
+        place[joined] = len(self.sizes) + np.arange(len(joined))
+        place[alone] = len(self.sizes) + len(joined) + np.arange(len(alone))
+
+        words = new.to_pylist()
+        grouped, lengths = self._grouped(words[: len(joined)])
+        single, more = _flat(self.whole(words[len(joined) :]))
+        ids, sizes = np.concatenate([self.ids, grouped, single]), np.concatenate([self.sizes, lengths, more])
+        kept = min(len(sizes), max(self.remembered, len(self.sizes)))
+        self.words = pa.concat_arrays([self.words, new])[:kept]
+        self.sizes, self.ids = sizes[:kept], ids[: sizes[:kept].sum()]
+
+        word = place[coded.indices.to_numpy()]
+        n = sizes[word]
+        stops = np.concatenate([[0], np.cumsum(n)])
+        at = np.repeat((np.cumsum(sizes) - sizes)[word] - stops[:-1], n) + np.arange(stops[-1])
+        return ids[at], np.diff(stops[np.concatenate([[0], np.cumsum(pc.list_value_length(split))])])
+
+    def _grouped(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        if not words:
+            return _flat([])
+        ids, _ = _flat(self.whole([" | ".join(words[i : i + self.group]) + " |" for i in range(0, len(words), self.group)]))
+        bars = ids == self.bar[0]
+        return ids[~bars], np.diff(np.flatnonzero(bars), prepend=-1) - 1
+
+
+def _groups(texts: pa.Array, size: int = 1 << 23) -> Iterator[pa.Array]:
+    """The texts in order, in slices of about ``size`` bytes."""
+    group = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // size
+    edges = [0, *(np.flatnonzero(np.diff(group)) + 1), len(texts)]
+    return (texts.slice(a, b - a) for a, b in zip(edges, edges[1:]) if b > a)
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int, by_word: bool = False) -> list[dict]:
@@ -211,8 +248,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
         for batch in batches:
             out = out or TokenFileWriter(path)
             names = iter(batch.column(0).to_pylist())
-            for some in text_groups(batch.column(1)):
-                ids, sizes = encode([raw.split() if by_word else [raw] for raw in some])
+            for some in _groups(batch.column(1).fill_null("")):
+                ids, sizes = encode(some)
                 ends = np.cumsum(sizes)
                 out.add([next(names) for _ in some], np.insert(ids, ends, np.uint32(end_id)), sizes + 1)
         if out:

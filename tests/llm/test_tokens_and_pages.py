@@ -76,9 +76,14 @@ def test_encoded_ids_are_the_rebuilt_pipelines_own(piece_file, monkeypatch):
 def test_words_encoded_in_groups_have_their_own_ids():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     whole = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    words = ["it's", "a|b", "|", "||", "Été.", "x<|endoftext|>y", "日本", "\x85", "\u3000", "end", "'s", "¦", "｜"] + [f"w{k}," for k in range(300)]
-    assert blocks.word_groups(whole, 7)(words) == whole(words)
-    assert blocks.word_groups(lambda texts: [[1, 2]] * len(texts))(["a", "b"]) == [[1, 2]] * 2
+    words = ["it's", "a|b", "|", "||", "Été.", "x<|endoftext|>", "日本", "\x85", "\u3000", "end", "'s", "¦", "｜"] + [f"w{k}," for k in range(300)]
+    texts = ["", " ", *words, " \t".join(words) + "\n", " ".join(words[::-1]), "a|b"]
+    encode = blocks.WordEncoder(whole, remembered=50, group=7)
+    for some in (texts[:9], texts, texts[::-1]):
+        ids, sizes = encode(pa.array(some))
+        assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == whole(some)
+    ids, sizes = blocks.WordEncoder(lambda texts: [[1, 2]] * len(texts))(pa.array(["a b", "c"]))
+    assert (ids.tolist(), sizes.tolist()) == ([1, 2] * 3, [4, 2])
 
 
 def _message(*fields):
