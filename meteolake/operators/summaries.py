@@ -158,7 +158,7 @@ def monthly_means(facts: DataFrame, col: str = "temp_mean", by: str = "province_
 
 
 def monthly_variation(facts: DataFrame, col: str = "temp_mean", base_year: int = 2023,
-                      year: int = 2024) -> DataFrame:
+                      year: int = 2024, times: str | None = None) -> DataFrame:
     """Per calendar month: mean in the base year, in the later year, and their difference.
 
     A month present in only one of the two years stays, with a NULL difference.
@@ -166,8 +166,8 @@ def monthly_variation(facts: DataFrame, col: str = "temp_mean", base_year: int =
     rows = facts.where(calendar_condition("date", [base_year, year], None)).where(F.col(col).isNotNull())
     y = F.year("date")
     agg = rows.groupBy(F.month("date").alias("month")).agg(
-        exact_mean(rows, col, y == F.lit(base_year)).alias("base_mean"),
-        exact_mean(rows, col, y == F.lit(year)).alias("year_mean"),
+        exact_mean(rows, col, y == F.lit(base_year), times).alias("base_mean"),
+        exact_mean(rows, col, y == F.lit(year), times).alias("year_mean"),
     )
     return agg.select("month", "base_mean", "year_mean",
                       (F.col("year_mean") - F.col("base_mean")).alias("variation"))

@@ -1,21 +1,22 @@
 """The exploratory report for one measure, delivered as one long table.
 
 The dashboard's report page shows yearly and monthly statistics, their changes,
-outlier counts, a histogram and box-plot numbers.  Here every section is computed
-from one persisted two-column projection of the facts (date and the measure) and
-stacked as (section, key, statistic, value), so the whole report is a single job
-whose sections share the scan.
+outlier counts, a histogram, box-plot numbers and the daily series of two years.  The
+facts are read twice: once to count how often each value occurs in each month, which
+every statistic is then computed from, and once for the daily series, which reads those
+two years only.  The sections are stacked as (section, key, statistic, value).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.operators import describe, distributions, summaries
+from meteolake.operators.common import value_counts
+from meteolake.session import checkpoint_root
 from meteolake.sources.tables import read_table
 
 REPORT_COLUMNS = ("section", "key", "statistic", "value")
@@ -32,18 +33,26 @@ def _long(df: DataFrame, section: str, key: Column, stats: Sequence[str]) -> Dat
 
 def measure_report(facts: DataFrame, col: str = "temp_mean", k: float = 1.5, edges: int = 30,
                    base_year: int = 2023, year: int = 2024) -> DataFrame:
-    """Yearly and monthly tables, variations, outlier counts, histogram and box numbers of one measure."""
-    data = facts.select("date", col).persist(StorageLevel.MEMORY_AND_DISK)
-    stats = list(describe.STAT_COLUMNS)
-    yearly = describe.describe_by_year(data, col)
-    monthly = describe.describe_by_month(data, col)
-    variation = describe.yearly_variation(data, col)
-    months = summaries.monthly_variation(data, col, base_year, year)
-    outliers = distributions.outlier_counts(data, col, (), k)
-    hist = distributions.tukey_histogram(data, col, k, edges)
-    box = distributions.box_stats(data, col, (), k)
-    monthly_box = distributions.box_stats(data.withColumn("month", F.month("date")), col, ("month",), k,
-                                          with_mean=True)
+    """Yearly and monthly tables, variations, outlier counts, histogram, box numbers and two daily series.
+
+    ``col`` is a decimal or whole-number measure. Its counts by month and value, some thousand rows a
+    year at most, are checkpointed, so this call already reads the facts once. Without any values,
+    only the totals are left.
+    """
+    checkpoint_root(facts.sparkSession)
+    month = F.trunc("date", "month").alias("date")
+    counts = value_counts(facts, [month], col).coalesce(1).checkpoint()
+    stats, n = list(describe.STAT_COLUMNS), "times"
+    yearly = describe.describe_by_year(counts, col, times=n)
+    monthly = describe.describe_by_month(counts, col, times=n)
+    variation = describe.yearly_variation(counts, col, times=n)
+    months = summaries.monthly_variation(counts, col, base_year, year, n)
+    outliers = distributions.outlier_counts(counts, col, (), k, n)
+    hist = distributions.tukey_histogram(counts, col, k, edges, n)
+    box = distributions.box_stats(counts, col, (), k, times=n)
+    by_month = counts.withColumn("month", F.month("date"))
+    monthly_box = distributions.box_stats(by_month, col, ("month",), k, with_mean=True, times=n)
+    daily = summaries.compare_years(facts, col, (base_year, year))
     parts = [
         _long(yearly, "yearly", F.when(F.col("is_total"), F.lit("total")).otherwise(F.col("year").cast("string")), stats),
         _long(monthly, "monthly", F.format_string("%04d-%02d", F.col("year"), F.col("month")), stats),
@@ -55,6 +64,7 @@ def measure_report(facts: DataFrame, col: str = "temp_mean", k: float = 1.5, edg
         _long(box, "box", F.lit("all"), ["count", "q1", "median", "q3", "lower_whisker", "upper_whisker", "fliers"]),
         _long(monthly_box, "monthly_box", F.col("month"),
               ["count", "mean", "q1", "median", "q3", "lower_whisker", "upper_whisker", "fliers"]),
+        _long(daily, "daily", F.col("date"), ["mean", "median", "min", "max", "low", "high"]),
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -2,30 +2,58 @@
 
 from __future__ import annotations
 
-import math
-
 import pytest
 
-from meteolake.operators import columns
+from meteolake.operators import columns, describe, distributions, summaries
 from meteolake.plans import measure_report, observation_reports
 from meteolake.sources import files
 from meteolake.sources.tables import read_table
 
 
-def test_measure_report_sections_agree_with_reports(spark, medium_dir):
-    report = measure_report.run_measure_report(spark, medium_dir)
-    rows = report.collect()
-    sections = {r["section"] for r in rows}
-    assert sections == {"yearly", "monthly", "yearly_variation", "monthly_variation", "outliers", "histogram", "box",
-                        "monthly_box"}
-    yearly = {(r["key"], r["statistic"]): r["value"] for r in rows if r["section"] == "yearly"}
-    for r in observation_reports.run_describe_by_year(spark, medium_dir).collect():
-        key = "total" if r["is_total"] else str(r["year"])
-        assert math.isclose(yearly[(key, "mean")], r["mean"], rel_tol=1e-12)
-        assert yearly[(key, "count")] == r["count"]
-    bins = [r for r in rows if r["section"] == "histogram" and r["statistic"] in ("normal", "outliers")]
-    total = [r for r in rows if r["section"] == "box" and r["statistic"] == "count"][0]["value"]
-    assert sum(r["value"] for r in bins) == total
+def test_measure_report_sections_equal_their_own_queries(spark, medium_dir):
+    report = {(r.section, r.key, r.statistic): r.value for r in measure_report.run_measure_report(spark, medium_dir).collect()}
+    facts = read_table(spark, medium_dir, "observations")
+    own = {
+        "yearly": (describe.describe_by_year(facts), lambda r: "total" if r.is_total else str(r.year)),
+        "monthly": (describe.describe_by_month(facts), lambda r: f"{r.year:04d}-{r.month:02d}"),
+        "yearly_variation": (describe.yearly_variation(facts), lambda r: f"{r.prev_year}-{r.year}"),
+        "monthly_variation": (summaries.monthly_variation(facts), lambda r: str(r.month)),
+        "outliers": (distributions.outlier_counts(facts), lambda r: "all"),
+        "histogram": (distributions.tukey_histogram(facts), lambda r: str(r.bin)),
+        "box": (distributions.box_stats(facts), lambda r: "all"),
+        "monthly_box": (observation_reports.run_monthly_box_stats(spark, medium_dir), lambda r: str(r.month)),
+        "daily": (summaries.compare_years(facts), lambda r: str(r.date)),
+    }
+    assert {section for section, _, _ in report} == set(own)
+    for section, (rows, key) in own.items():
+        rows = {key(r): r for r in rows.collect()}
+        found = {k: v for k, v in report.items() if k[0] == section}
+        assert {k for _, k, _ in found} == set(rows)
+        for (_, k, statistic), value in found.items():
+            assert value == rows[k][statistic], (section, k, statistic)
+
+
+def test_measure_report_reads_the_facts_once_more_after_counting_them(spark, small_dir):
+    plan = measure_report.run_measure_report(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") <= 2 and "InMemoryTableScan" not in plan  # the daily series and its extremes
+
+
+def test_statistics_of_counted_values_equal_those_of_plain_ones(spark):
+    rows = spark.createDataFrame([(2023, 15, 3), (2023, -20, 1), (2024, 7, 2), (2024, None, 4)], "year int, v int, times long")
+    for kind in ("decimal(4,1)", "smallint"):
+        counted = rows.selectExpr("make_date(year, 5, 1) AS date", f"CAST(v AS {kind}) AS v", "times")
+        plain = counted.selectExpr("date", "v", "explode(sequence(1, times)) AS i").drop("i")
+        for of in (describe.describe_by_year, describe.describe_by_month, distributions.tukey_fences,
+                   distributions.outlier_counts, distributions.box_stats, distributions.tukey_histogram):
+            assert sorted(of(counted, "v", times="times").collect(), key=str) == sorted(of(plain, "v").collect(), key=str)
+    with pytest.raises(ValueError):
+        describe.describe_by_year(rows.selectExpr("make_date(year, 5, 1) AS date", "CAST(v AS double) AS v", "times"), "v", times="times")
+
+
+def test_totals_of_an_empty_table(spark, small_dir):
+    nothing = read_table(spark, small_dir, "observations").limit(0)
+    assert [(r.is_total, r["count"], r.mean) for r in describe.describe_by_year(nothing).collect()] == [(True, 0, None)]
+    assert {r.section for r in measure_report.measure_report(nothing).collect()} == {"yearly", "outliers", "box"}
 
 
 def test_csv_round_trip_and_empty_batch(spark, small_dir, tmp_path):
