@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.functions.names import title_case
@@ -74,54 +74,58 @@ CARRIED = ("station_name", "province", "altitude")
 
 def clean_rows(raw: DataFrame, aliases: DataFrame, hot_rows: int = gaps.HOT_SERIES_ROWS,
                chunks: int | None = None) -> DataFrame:
-    """The clean table without row ids, plus ``_chunk`` and ``_rk`` (the row's number within its chunk).
+    """The clean table without row ids, plus ``_pos``, the row's number within its station.
 
     Rows without a station or a parseable date are dropped, gaps are filled per
     station, rows whose mean temperature is still missing are dropped, a missing
     precipitation becomes 0 and the province gets its canonical name.
     """
     series = station_series(raw, CARRIED, hot_rows, chunks)
-    filled = gaps.impute(series, tiebreak=series_tiebreak(CARRIED), keep=("_chunk", "_lpos"))
-    kept = F.col("temp_mean").isNotNull()
-    running = Window.partitionBy("station_id", "_chunk").orderBy("_lpos").rowsBetween(Window.unboundedPreceding, 0)
-    numbered = filled.withColumn("_rk", F.sum(kept.cast("long")).over(running)).where(kept)
-    numbered = numbered.withColumn("precip", F.coalesce(F.col("precip"), F.lit(0.0)))
-    named = canonicalize(numbered, aliases, "province", "canonical")
+    filled = gaps.impute(series, tiebreak=series_tiebreak(CARRIED), keep=("_pos",))
+    kept = filled.where(F.col("temp_mean").isNotNull()).withColumn("precip", F.coalesce(F.col("precip"), F.lit(0.0)))
+    named = canonicalize(kept, aliases, "province", "canonical")
     return named.select(
         "batch_id", "station_id", "station_name", F.col("canonical").alias("province"),
         decimal_comma_to_double(F.col("altitude")).alias("altitude"), "date",
         "temp_min", "temp_max", "temp_mean", "precip", "wind_mean", "gust", "humidity",
-        text_to_timestamp_ntz(F.col("extracted_at")).alias("extracted_at"), "_chunk", "_rk",
+        text_to_timestamp_ntz(F.col("extracted_at")).alias("extracted_at"), "_pos",
     )
 
 
-def number_rows(rows: DataFrame) -> DataFrame:
-    """Turn per-chunk numbers ``_rk`` into row ids 1..N in (station, series order) order.
+def station_offsets(raw: DataFrame) -> DataFrame:
+    """For each station of the clean table, the number of clean rows that the stations before it have.
 
-    (station, chunk) pairs sort in series order, so a row's id is its number in
-    its chunk plus the rows of every pair that sorts before; those offsets come
-    from a table with one row per pair, broadcast after a size check so the rows
-    are not shuffled to meet it.
+    Filling leaves a station either without any missing mean temperature or, if it never had a
+    plausible one, without any at all. So the number of its clean rows is known from the raw
+    table, by one aggregation of four columns, before anything is filled.
     """
-    keys = ["station_id", "_chunk"]
-    counts = rows.groupBy(*keys).agg(F.max("_rk").alias("_n"))
-    offsets = broadcast_checked(group_offsets(counts, keys))
-    numbered = rows.join(offsets, keys)
-    return numbered.withColumn("row_id", (F.col("_offset") + F.col("_rk")).cast("bigint"))
+    temps = ("temp_min", "temp_max", "temp_mean")
+    rows = raw.where(F.col("station_id").isNotNull() & text_to_date(F.col("date")).isNotNull())
+    parsed = cleaning.plausibility_nulls(rows.select("station_id", *[decimal_comma_to_double(F.col(c)).alias(c) for c in temps]))
+    counts = parsed.groupBy("station_id").agg(F.count(F.lit(1)).alias("_n"), F.count("temp_mean").alias("_known"))
+    return group_offsets(counts.where(F.col("_known") > 0), "station_id")
+
+
+def number_rows(rows: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Turn numbers within a station into row ids 1..N in (station, series order) order.
+
+    The offsets, one row per station, are broadcast after a size check, so the rows are not
+    shuffled to meet them.
+    """
+    numbered = rows.join(broadcast_checked(offsets), "station_id")
+    return numbered.withColumn("row_id", (F.col("_offset") + F.col("_pos")).cast("bigint"))
 
 
 def clean_observations(raw: DataFrame, aliases: DataFrame, with_row_id: bool = True,
                        hot_rows: int = gaps.HOT_SERIES_ROWS, chunks: int | None = None) -> DataFrame:
     """Raw landed text -> the typed, plausibility-checked, gap-filled clean table.
 
-    Rows are numbered 1..N in (station, date, extraction time, run) order.  This
-    lazy form recomputes the gap filling for the row numbering; the cleaning job
-    (``write_clean_table``) stages the filled rows once instead.
+    Rows are numbered 1..N in (station, date, extraction time, run) order.
     """
     rows = clean_rows(raw, aliases, hot_rows, chunks)
     if not with_row_id:
-        return rows.drop("_chunk", "_rk")
-    return number_rows(rows).select(*[f.name for f in CLEAN.fields])
+        return rows.drop("_pos")
+    return number_rows(rows, station_offsets(raw)).select(*[f.name for f in CLEAN.fields])
 
 
 @dataclass
@@ -136,15 +140,11 @@ def write_clean_table(spark: SparkSession, raw: DataFrame, aliases: DataFrame, t
                       hot_rows: int = gaps.HOT_SERIES_ROWS) -> tuple[DataFrame, CleanReport]:
     """Run the cleaning job and write the clean table to ``target``, replacing what was there.
 
-    The filled rows are staged once under the checkpoint root; the per-(station,
-    chunk) counts and the final numbered table are then read from the staged
-    copy, so the gap filling runs a single time.  Returns the written table (read back)
-    and the counts of rows read, dropped and written.
+    The row numbers come from counts of the raw table, so gaps are filled once and the rows are
+    written once.  Returns the written table (read back) and the counts of rows read, dropped
+    and written.
     """
-    staging = work_dir(spark, "clean-staging")
-    clean_rows(raw, aliases, hot_rows).write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    number_rows(staged).select(*[f.name for f in CLEAN.fields]).write.mode("overwrite").parquet(target)
+    clean_observations(raw, aliases, hot_rows=hot_rows).write.mode("overwrite").parquet(target)
     written = spark.read.schema(CLEAN).parquet(target)
     rows_read = raw.count()
     rows_written = written.count()
