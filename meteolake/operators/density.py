@@ -11,8 +11,8 @@ grid-shaped neighbourhood.  Points at the border of a cluster belong to it.
 Only occupied cubes are counted (a grouped aggregate), each cube's count is
 spread to its 3^d neighbours (rows = occupied cubes x 3^d, independent of how
 many points share a cube) and summed again, dense cubes are spread in the same
-way, and the result is joined back to the points by cube.  No pair of points is ever emitted, so a crowded cube costs no
-more than a sparse one.
+way, and the result is joined back to the points by cube.  No pair of points is ever
+emitted, so a crowded cube costs no more than a sparse one.
 """
 
 from __future__ import annotations
@@ -23,14 +23,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.operators.common import broadcast_keyed
+from meteolake.operators.common import broadcast_checked, broadcast_keyed
+from meteolake.session import checkpoint_root
 
 DEFAULT_FEATURES = ("temp_mean", "temp_min", "temp_max")
 
 
 def density_outliers(facts: DataFrame, features: Sequence[str] = DEFAULT_FEATURES, eps: float = 0.25,
                      min_points: int = 5, keep: Sequence[str] = ("station_id", "date")) -> DataFrame:
-    """Every row with its grid-neighbourhood count and outlier flag (NULL when a feature is missing)."""
+    """Every row with its grid-neighbourhood count and outlier flag (NULL when a feature is missing).
+
+    The table of cubes is checkpointed and broadcast if it is small. Rows with a missing feature
+    stay out of the join, as they would all share one key.
+    """
+    checkpoint_root(facts.sparkSession)
     feats = list(features)
     pts = facts.select(*keep, *[F.col(f).cast("double").alias(f) for f in feats])
     complete = F.lit(True)
@@ -57,8 +63,9 @@ def density_outliers(facts: DataFrame, features: Sequence[str] = DEFAULT_FEATURE
     density = density.join(occupied.select(*cell_cols), cell_cols, "left_semi")
     dense = density.withColumn("_dense", F.col("neighbors") >= F.lit(min_points))
     reached = adjacent(dense, "_dense").groupBy(*cell_cols).agg(F.max("_dense").alias("_clustered"))
-    density = density.join(reached, cell_cols)
-    joined = cells.join(density, cell_cols, "left")
-    flag = F.when(F.col("_complete"), ~F.col("_clustered"))
-    return joined.select(*keep, *feats, F.when(F.col("_complete"), F.col("neighbors")).alias("neighbors"),
-                         flag.alias("is_outlier"))
+    density = broadcast_checked(density.join(reached, cell_cols).checkpoint())
+    judged = cells.where(F.col("_complete")).join(density, cell_cols, "left").select(
+        *keep, *feats, "neighbors", (~F.col("_clustered")).alias("is_outlier"))
+    missing = pts.where(~complete).select(
+        *keep, *feats, F.lit(None).cast("bigint").alias("neighbors"), F.lit(None).cast("boolean").alias("is_outlier"))
+    return judged.unionByName(missing)
