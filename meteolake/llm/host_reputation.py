@@ -14,6 +14,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from meteolake.session import checkpoint_root
+
 #: Suffixes of two labels under which domains are registered.
 TWO_LABEL_SUFFIXES = ("ac.uk", "co.jp", "co.kr", "co.nz", "co.uk", "co.za", "com.au", "com.br", "com.cn", "com.mx", "gov.uk", "org.uk")
 
@@ -67,9 +69,10 @@ def host_reputation(pages: DataFrame, deviations: float = 2.33) -> DataFrame:
 
     ``pages`` has ``host`` and ``bad``: 1 or true for a bad outcome, 0 or false for a good one, null if
     unknown. Pages are first summed per host, so a host with very many of them costs no more than
-    others. Hosts without outcomes get what their domain, suffix or all pages suggest; without any
-    outcomes at all the share is one half.
+    others; that table is checkpointed and all else is computed from it. Hosts without outcomes get
+    what their domain, suffix or all pages suggest; without any outcomes at all the share is one half.
     """
+    checkpoint_root(pages.sparkSession)
     levels = ["suffix", "domain", "host"]
     hosts = (
         pages.where("host is not null")
@@ -77,6 +80,7 @@ def host_reputation(pages: DataFrame, deviations: float = 2.33) -> DataFrame:
         .agg(F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad"), F.count("bad").alias("n"))
         .withColumn("domain", registered_domain("host"))
         .withColumn("suffix", F.regexp_replace("domain", r"^[^.]*\.(?=\D)", ""))
+        .checkpoint()
     )
     total = hosts.agg(F.sum("bad"), F.sum("n")).first()
     overall = F.lit(((total[0] or 0) + 0.5) / ((total[1] or 0) + 1))

@@ -90,6 +90,15 @@ def test_reputation_without_outcomes(spark):
     assert host_reputation(blank.limit(0)).count() == 0
 
 
+def test_pages_are_read_once_for_the_reputation_and_once_for_the_verdicts(spark, tmp_path):
+    rows = [(k, f"https://h{k % 9}.org/{'x' * (200_000 if k == 5 else k)}") for k in range(90)]
+    spark.createDataFrame(rows, "page_id long, url string").write.parquet(f"{tmp_path}/pages")
+    judged = judge_urls(spark.read.parquet(f"{tmp_path}/pages"), RULES)
+    assert judged._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1  # the reputation is checkpointed
+    assert judged.count() == 90 and judged.limit(0).count() == 0
+    assert judge_urls(spark.read.parquet(f"{tmp_path}/pages").limit(0), RULES).count() == 0
+
+
 def test_registered_domain(spark):
     hosts = {"a.b.example.com": "example.com", "x.shop.co.uk:80": "shop.co.uk", "10.1.2.3": "10.1.2.3", "localhost": "localhost", "": ""}
     rows = spark.createDataFrame([(h,) for h in hosts], "host string")
