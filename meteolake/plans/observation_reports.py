@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from meteolake.functions.names import spanish_month_name
 from meteolake.operators import describe, distributions, summaries
-from meteolake.operators.climate import climate_indices
+from meteolake.operators.climate import climate_indices, heat_waves
 from meteolake.operators.density import density_outliers
-from meteolake.operators.forecast import province_forecast, station_forecast
+from meteolake.operators.forecast import backtest_forecast, province_forecast, station_forecast
 from meteolake.operators.dimensions import code_to_int, province_hierarchy, provinces_in_community, typed_provinces
 from meteolake.operators.filters import calendar_condition, observations_in_period
+from meteolake.operators.prediction import fit_next_day, predict_next_day
+from meteolake.session import work_dir
 from meteolake.sources.tables import read_table
 
 
@@ -273,3 +275,20 @@ def run_forecast_temperature(spark: SparkSession, data_dir: str, col: str = "tem
 def run_density_outliers(spark: SparkSession, data_dir: str, eps: float = 0.25, min_points: int = 5) -> DataFrame:
     """Station-days in sparse regions of the (temp_mean, temp_min, temp_max) space."""
     return density_outliers(_facts(spark, data_dir), eps=eps, min_points=min_points)
+
+
+def run_heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods on which many stations were unusually hot for their own summers."""
+    return heat_waves(_facts(spark, data_dir))
+
+
+def run_forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of the temperature forecast for each day ahead, had it been made at every past month's end."""
+    return backtest_forecast(_facts(spark, data_dir))
+
+
+def run_predict_next_day(spark: SparkSession, data_dir: str, since: str = "2024-01-01") -> DataFrame:
+    """Mean temperature of every station-day since a date, predicted a day ahead by a model of the days before that date."""
+    facts, folder = _facts(spark, data_dir), work_dir(spark, "next-day-model")
+    fit_next_day(facts.where(F.col("date") < F.lit(since).cast("date")), folder)
+    return predict_next_day(facts, folder, since)

@@ -39,6 +39,8 @@ CASES = [
     ("box_stats", R.run_box_stats),
     ("monthly_box_stats", R.run_monthly_box_stats),
     ("province_box_stats", R.run_province_box_stats),
+    ("heat_waves", R.run_heat_waves),
+    ("forecast_backtest", R.run_forecast_backtest),
 ]
 
 
