@@ -82,7 +82,7 @@ def heat_waves(facts: DataFrame, percent: int = 95, station_percent: int = 10, m
     calendar day, meet in one task.
     """
     values = facts.where("temp_max is not null").select("station_id", "date", "temp_max")
-    judged = values.join(broadcast_checked(hot_limits(facts, percent)), "station_id").withColumn("hot", F.col("temp_max") > F.col("hot_above"))
+    judged = values.join(broadcast_checked(hot_limits(facts, percent).checkpoint()), "station_id").withColumn("hot", F.col("temp_max") > F.col("hot_above"))
     dates = judged.groupBy("date").agg(F.count_if("hot").alias("hot"), F.count(F.lit(1)).alias("reporting"))
     hot_dates = dates.where(F.col("hot") * 100 >= F.col("reporting") * station_percent)
     run = F.date_sub("date", F.row_number().over(Window.orderBy("date")))

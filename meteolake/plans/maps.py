@@ -13,6 +13,7 @@ from meteolake.operators import geometry, summaries
 from meteolake.operators.common import broadcast_checked, broadcast_keyed
 from meteolake.operators.dimensions import canonicalize, resolve_codes, typed_provinces
 from meteolake.operators.filters import filter_members
+from meteolake.operators.neighbours import neighbour_estimates
 from meteolake.plans.observation_reports import run_province_summary
 from meteolake.sources.boundaries import read_boundaries
 from meteolake.sources.tables import read_table
@@ -129,3 +130,10 @@ def run_locate_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The province of every catalogue station by its coordinates, beside the stated one."""
     return locate_stations(read_table(spark, data_dir, "stations"), _areas(spark, data_dir), read_table(spark, data_dir, "province_aliases"),
                            typed_provinces(read_table(spark, data_dir, "provinces")))
+
+
+def run_neighbour_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every station's daily mean temperature beside what its nearest stations suggest."""
+    stations = read_table(spark, data_dir, "stations")
+    places = stations.select("station_id", dms_to_degrees(F.col("latitude"), "N", "S").alias("latitude"), dms_to_degrees(F.col("longitude"), "E", "W").alias("longitude"))
+    return neighbour_estimates(read_table(spark, data_dir, "observations"), places)
