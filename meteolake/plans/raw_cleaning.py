@@ -9,6 +9,7 @@ reports profile what that job is about to change.
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,10 +24,12 @@ from meteolake.operators.ordering import group_offsets
 from meteolake.schemas import CLEAN, MEASURES
 from meteolake.session import work_dir
 from meteolake.sources.tables import read_table
+from meteolake.sources.versions import TableStore
 
 log = logging.getLogger(__name__)
 
 DATE_COLUMNS = ("date", "extracted_at")
+CLEAN_TABLE = "clean"
 
 
 def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,13 +141,13 @@ class CleanReport:
 
 def write_clean_table(spark: SparkSession, raw: DataFrame, aliases: DataFrame, target: str,
                       hot_rows: int = gaps.HOT_SERIES_ROWS) -> tuple[DataFrame, CleanReport]:
-    """Run the cleaning job and write the clean table to ``target``, replacing what was there.
+    """Run the cleaning job and write the clean table to ``target``, a folder that must not exist yet.
 
     The row numbers come from counts of the raw table, so gaps are filled once and the rows are
     written once.  Returns the written table (read back) and the counts of rows read, dropped
     and written.
     """
-    clean_observations(raw, aliases, hot_rows=hot_rows).write.mode("overwrite").parquet(target)
+    clean_observations(raw, aliases, hot_rows=hot_rows).write.parquet(target)
     written = spark.read.schema(CLEAN).parquet(target)
     rows_read = raw.count()
     rows_written = written.count()
@@ -154,13 +157,17 @@ def write_clean_table(spark: SparkSession, raw: DataFrame, aliases: DataFrame, t
     return written, report
 
 
-def run_clean_observations(spark: SparkSession, data_dir: str, target: str | None = None,
+def run_clean_observations(spark: SparkSession, data_dir: str, store_path: str | None = None,
                            hot_rows: int = gaps.HOT_SERIES_ROWS) -> DataFrame:
-    """Clean the landed raw table into a fresh clean table; returns the written rows."""
-    target = target or work_dir(spark, "clean")
-    written, _ = write_clean_table(spark, _readings(spark, data_dir),
-                                   read_table(spark, data_dir, "province_aliases"), target, hot_rows)
-    return written
+    """Clean the landed raw table and make the result the clean table of a table store; returns its rows.
+
+    The earlier clean table is in force until the new one is complete, and its files stay.
+    """
+    store = TableStore(spark, store_path or work_dir(spark, "clean"))
+    held, (name, path) = store.folders(CLEAN_TABLE), store.new_folder(CLEAN_TABLE)
+    write_clean_table(spark, _readings(spark, data_dir), read_table(spark, data_dir, "province_aliases"), path, hot_rows)
+    store.commit(f"clean {uuid.uuid4().hex}", {CLEAN_TABLE: [name]}, {CLEAN_TABLE: held})
+    return store.read(CLEAN_TABLE, CLEAN)
 
 
 def run_parse_reading_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,11 +16,11 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None)
     return reader.option("inferSchema", False).csv(path)
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "append") -> bool:
-    """Write a headed CSV; an empty batch writes nothing.  Returns whether anything was written."""
+def write_csv(df: DataFrame, path: str) -> bool:
+    """Add rows to a folder of headed CSV files; an empty batch writes nothing.  Returns whether anything was written."""
     if df.isEmpty():
         return False
-    df.write.mode(mode).option("header", True).csv(path)
+    df.write.mode("append").option("header", True).csv(path)
     return True
 
 

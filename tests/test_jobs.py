@@ -94,8 +94,8 @@ def test_stream_over_table_folder(spark, medium_dir, tmp_path):
 def test_clean_job_replaces_previous_output(spark, small_dir, tmp_path):
     target = str(tmp_path / "clean")
     first = raw_cleaning.run_clean_observations(spark, small_dir, target).count()
-    second = raw_cleaning.run_clean_observations(spark, small_dir, target).count()
-    assert first == second
+    second = raw_cleaning.run_clean_observations(spark, small_dir, target)
+    assert second.count() == first == second.select("row_id").distinct().count()
 
 
 def test_first_loads_create_the_tables(spark, small_dir, tmp_path):

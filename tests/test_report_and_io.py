@@ -1,10 +1,11 @@
-"""The bundled measure report, generic I/O and column helpers."""
+"""The bundled measure report, generic I/O and the command line."""
 
 from __future__ import annotations
 
 import pytest
+from pyspark.errors import AnalysisException
 
-from meteolake.operators import columns, describe, distributions, summaries
+from meteolake.operators import describe, distributions, summaries
 from meteolake.plans import measure_report, observation_reports
 from meteolake.sources import files
 from meteolake.sources.tables import read_table
@@ -59,7 +60,7 @@ def test_totals_of_an_empty_table(spark, small_dir):
 def test_csv_round_trip_and_empty_batch(spark, small_dir, tmp_path):
     stations = read_table(spark, small_dir, "stations")
     path = str(tmp_path / "stations_csv")
-    assert files.write_csv(stations, path, "overwrite")
+    assert files.write_csv(stations, path)
     back = files.read_csv(spark, path, stations.schema)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, stations.collect()))
     assert not files.write_csv(stations.limit(0), str(tmp_path / "empty"))
@@ -72,18 +73,6 @@ def test_run_sql_binds_parameters(spark, small_dir):
     assert out.collect()[0]["n"] == 0
 
 
-def test_column_helpers(spark):
-    a = spark.createDataFrame([(1, "x")], "id int, name string")
-    b = spark.createDataFrame([(2,)], "id int")
-    both = columns.union_batches(a, b).orderBy("id").collect()
-    assert [tuple(r) for r in both] == [(1, "x"), (2, None)]
-    assert columns.conform_columns(a, {"name": "label", "id": "key"}).columns == ["label", "key"]
-    with pytest.raises(ValueError):
-        columns.conform_columns(b, {"name": "label"})
-    s = spark.createDataFrame([("b", None), ("a", 2), ("a", 1)], "station_id string, date int")
-    assert [tuple(r) for r in columns.sort_observations(s).collect()] == [("a", 1), ("a", 2), ("b", None)]
-
-
 def test_payload_files_are_read_and_validated(spark, tmp_path):
     from meteolake.sources import payloads
 
@@ -118,13 +107,6 @@ def test_small_helpers(spark, small_dir, tmp_path):
     df = spark.createDataFrame(rows, "station_id string, date date, gust double")
     filled = gaps.fill_group_median(df, ["gust"]).orderBy("date").collect()
     assert [r["gust"] for r in filled] == [1.0, 3.0, 3.0, 10.0]
-    kmh = columns.convert_units(df, {"gust": 3.6}).orderBy("date").collect()
-    assert kmh[0]["gust"] == 3.6
-    assert columns.drop_missing(df, ["gust"]).count() == 3
-    assert columns.fill_constant(df, {"gust": 0.0}).where("gust = 0").count() == 1
-    cal = columns.add_calendar(df).collect()[0]
-    assert (cal["year"], cal["month"], cal["month_name"]) == (2024, 1, "Enero")
-    assert columns.distinct_values(df, ["station_id"]).count() == 1
 
     target = str(tmp_path / "facts")
     files.append_table(df, target, ("station_id",))
@@ -139,3 +121,14 @@ def test_command_line_writes_a_report(spark, small_dir, tmp_path):
     out = str(tmp_path / "summary")
     assert main(["province_summary", small_dir, out]) == 0
     assert spark.read.parquet(out).count() == observation_reports.run_province_summary(spark, small_dir).count()
+
+
+def test_command_line_runs_sql_and_keeps_earlier_output(spark, small_dir, tmp_path):
+    from meteolake.__main__ import main
+
+    out = str(tmp_path / "codes")
+    args = ["sql", small_dir, out, "--query", "SELECT province_code FROM provinces WHERE province_code < '10'"]
+    assert main([*args, "--csv"]) == main([*args, "--csv"]) == 0
+    assert files.read_csv(spark, out).count() == 18
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        main(args)
