@@ -34,3 +34,9 @@ def test_gaps_of_a_station_are_filled_without_a_window_for_every_measure(spark):
     aliases = spark.createDataFrame([("A", "B")], "alias string, canonical string")
     plan = plan_of(raw_cleaning.clean_observations(spark.createDataFrame([], READINGS), aliases, with_row_id=False))
     assert "row_number" in plan and "percentile" not in plan and "lead(" not in plan
+
+
+def test_bodies_are_parsed_once(spark):
+    sent = spark.createDataFrame([], PAYLOADS)
+    for rows in (bodies.day_rows(sent), bodies.failed_requests(sent), bodies.key_census(sent)):
+        assert plan_of(rows).count("from_json(") == 2  # once inside an array, once inside an object
