@@ -40,3 +40,17 @@ def test_bodies_are_parsed_once(spark):
     sent = spark.createDataFrame([], PAYLOADS)
     for rows in (bodies.day_rows(sent), bodies.failed_requests(sent), bodies.key_census(sent)):
         assert plan_of(rows).count("from_json(") == 2  # once inside an array, once inside an object
+
+
+def test_facts_are_worked_out_once_to_be_written(spark, tmp_path):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    store = TableStore(spark, str(tmp_path))
+    folders = fact_loading.write_years(facts(spark, 100).mapInArrow(count, FACTS), store)
+    assert {f.rsplit("=", 1)[1] for f in folders} == {"2023", "2024"} and seen.value == 100
+    assert store.read_folders(fact_loading.FACT_TABLE, folders, FACTS).count() == 100
