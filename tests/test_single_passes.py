@@ -54,3 +54,12 @@ def test_facts_are_worked_out_once_to_be_written(spark, tmp_path):
     folders = fact_loading.write_years(facts(spark, 100).mapInArrow(count, FACTS), store)
     assert {f.rsplit("=", 1)[1] for f in folders} == {"2023", "2024"} and seen.value == 100
     assert store.read_folders(fact_loading.FACT_TABLE, folders, FACTS).count() == 100
+
+
+def test_constraints_are_checked_once(spark, tmp_path, monkeypatch):
+    store, plans, write = fact_loading.write_fact_table(facts(spark, 10), str(tmp_path / "store")), [], fact_loading.write_years
+    monkeypatch.setattr(fact_loading, "write_years", lambda df, to: plans.append(plan_of(df)) or write(df, to))
+    provinces = spark.createDataFrame([], "province_code smallint, province string, community_code smallint")
+    added, report = fact_loading.load_facts(spark, facts(spark, 10, 6), store, provinces, str(tmp_path / "quarantine"), str(tmp_path / "batch"))
+    assert (report.rows_read, report.rows_quarantined, report.rows_appended) == (10, 4, 6)
+    assert added.agg(F.min("date")).first()[0] == dt.date(2023, 12, 11) and "Join" not in plans[0]
