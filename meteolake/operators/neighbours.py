@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -60,6 +62,45 @@ def nearest_stations(places: DataFrame, k: int = 5) -> DataFrame:
     return done
 
 
+def _line(days: pa.Table) -> pa.Table:
+    """One station's values as a line: a number for every calendar date from the first on, NaN where it has none."""
+    dates, values = days["date"].cast(pa.int32()).to_numpy(), days["value"].to_numpy()
+    line, order = np.full(int(dates.max()) - int(dates.min()) + 1, np.nan), np.argsort(values, kind="stable")
+    line[dates[order] - dates.min()] = values[order]
+    first = pa.array([int(dates.min())], pa.int32())
+    return pa.table({"station_id": days["station_id"].slice(0, 1), "first": first, "line": pa.array([line.tobytes()])})
+
+
+def _estimates(lines: pa.Table, deviations: float) -> pa.Table:
+    """The estimates of one station from its own line (without ``neighbour``) and those of its neighbours."""
+    rows = sorted(lines.select(["neighbour", "first", "line"]).to_pylist(), key=lambda r: (r["neighbour"] is not None, r["neighbour"]))
+    own, first = np.frombuffer(rows[0]["line"]), rows[0]["first"]
+    suggested = np.full((len(rows) - 1, len(own)), np.nan)
+    for row, r in zip(suggested, rows[1:]):
+        theirs, shift = np.frombuffer(r["line"]), r["first"] - first
+        start, end = max(shift, 0), min(shift + len(theirs), len(own))
+        if start < end:
+            row[start:end] = theirs[start - shift:end - shift]
+            apart = own - row
+            both = ~np.isnan(apart)
+            row += apart[both].mean() if both.any() else np.nan
+    used = (~np.isnan(suggested)).sum(axis=0)
+    expected = np.full(len(own), np.nan)
+    if len(suggested):
+        ranked, day = np.sort(suggested, axis=0), np.arange(len(own))  # NaN comes last
+        middle = (ranked[np.maximum(used - 1, 0) // 2, day] + ranked[np.minimum(used // 2, len(ranked) - 1), day]) / 2
+        expected = np.where(used > 0, middle, np.nan)
+    off = own - expected
+    usual = off[~np.isnan(off)]
+    # The small term keeps rounding errors of equal differences from counting.
+    suspect = np.abs(off - usual.mean()) > usual.std() * deviations + 1e-9 if len(usual) else np.zeros(len(own), bool)
+    return pa.table({
+        "station_id": pa.repeat(lines["station_id"][0], len(own)), "date": pa.array(np.arange(first, first + len(own), dtype=np.int32)).cast(pa.date32()),
+        "value": pa.array(own, from_pandas=True), "expected": pa.array(expected, from_pandas=True),
+        "used": pa.array(used.astype(np.int32)), "is_suspect": pa.array(suspect),
+    })
+
+
 def neighbour_estimates(facts: DataFrame, places: DataFrame, col: str = "temp_mean", k: int = 5, deviations: float = 3.0) -> DataFrame:
     """Estimate each station's value of every day from its ``k`` nearest stations.
 
@@ -68,31 +109,18 @@ def neighbour_estimates(facts: DataFrame, places: DataFrame, col: str = "temp_me
     take no part. Returns a row per station and calendar date from its first to its last value: value,
     expected, used (suggestions) and is_suspect: whether the value is more than ``deviations``
     standard deviations farther from the estimate than the station's values usually are.
+
+    A station's values travel to those that it informs as one packed line, not as a row for every day.
     """
-    values = facts.where(F.col(col).isNotNull()).select("station_id", "date", F.col(col).cast("double").alias("value"))
-    spans = values.groupBy("station_id").agg(F.min("date").alias("first"), F.max("date").alias("last"))
-    placed = places.where("latitude is not null and longitude is not null").join(spans, "station_id").checkpoint()
-    spans = placed.select("station_id", "first", "last")
+    values = facts.select("station_id", "date", F.col(col).cast("double").alias("value")).where(F.col("value").isNotNull() & ~F.isnan("value"))
+    values = values.where("station_id is not null and date is not null")
+    lines = values.groupBy("station_id").applyInArrow(_line, "station_id string, first int, line binary").checkpoint()
+    placed = places.where("latitude is not null and longitude is not null").join(lines.select("station_id"), "station_id").checkpoint()
     links = nearest_stations(placed, k).checkpoint()
 
-    # Values travel to the stations that they inform, so one grouping brings each day's together.
-    nothing, no_one = F.lit(None).cast("double"), F.lit(None).cast("string")
-    days = spans.select("station_id", F.explode(F.sequence("first", "last")).alias("date"), nothing.alias("value"), no_one.alias("neighbour"), nothing.alias("theirs"))
-    own = values.select("*", no_one.alias("neighbour"), nothing.alias("theirs"))
-    sent = values.select(F.col("station_id").alias("neighbour"), "date", F.col("value").alias("theirs")).join(broadcast_checked(links), "neighbour")
-    sent = sent.select("station_id", "date", nothing.alias("value"), "neighbour", "theirs")
-    others = F.collect_list(F.when(F.col("neighbour").isNotNull(), F.struct("neighbour", "theirs")))  # at most k
-    met = days.union(own).union(sent).groupBy("station_id", "date").agg(F.max("value").alias("value"), others.alias("others"))
-    met = met.join(broadcast_checked(spans), "station_id").where(F.col("date").between(F.col("first"), F.col("last"))).drop("first", "last").checkpoint()
-
-    apart = met.where("value is not null").select("station_id", "value", F.inline("others")).groupBy("station_id", "neighbour").agg(F.avg(F.col("value") - F.col("theirs")).alias("apart"))
-    apart = apart.groupBy("station_id").agg(F.map_from_entries(F.collect_list(F.struct("neighbour", "apart"))).alias("apart")).checkpoint()
-    suggested = F.transform("others", lambda o: o["theirs"] + F.col("apart")[o["neighbour"]])
-    judged = met.join(broadcast_checked(apart), "station_id", "left").withColumn("suggested", F.array_sort(F.filter(suggested, lambda s: s.isNotNull())))
-    used = F.size("suggested")
-    middle = (F.get("suggested", F.floor((used - 1) / 2).cast("int")) + F.get("suggested", F.floor(used / 2).cast("int"))) / 2
-    judged = judged.select("station_id", "date", "value", middle.alias("expected"), used.alias("used")).withColumn("off", F.col("value") - F.col("expected"))
-    usual = judged.groupBy("station_id").agg(F.avg("off").alias("mean"), F.stddev_pop("off").alias("spread")).checkpoint()
-    # The small term keeps rounding errors of equal differences from counting.
-    suspect = F.abs(F.col("off") - F.col("mean")) > F.col("spread") * deviations + 1e-9
-    return judged.join(broadcast_checked(usual), "station_id").select("station_id", "date", "value", "expected", "used", F.coalesce(suspect, F.lit(False)).alias("is_suspect"))
+    own = lines.join(broadcast_checked(placed.select("station_id")), "station_id", "left_semi")
+    own = own.select("station_id", F.lit(None).cast("string").alias("neighbour"), "first", "line")
+    sent = lines.withColumnRenamed("station_id", "neighbour").join(broadcast_checked(links), "neighbour")
+    met = own.union(sent.select("station_id", "neighbour", "first", "line"))
+    return met.groupBy("station_id").applyInArrow(
+        lambda lines: _estimates(lines, deviations), "station_id string, date date, value double, expected double, used int, is_suspect boolean")

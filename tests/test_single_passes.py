@@ -5,7 +5,6 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import io
-import os
 
 from pyspark.sql import functions as F
 
@@ -63,3 +62,13 @@ def test_constraints_are_checked_once(spark, tmp_path, monkeypatch):
     added, report = fact_loading.load_facts(spark, facts(spark, 10, 6), store, provinces, str(tmp_path / "quarantine"), str(tmp_path / "batch"))
     assert (report.rows_read, report.rows_quarantined, report.rows_appended) == (10, 4, 6)
     assert added.agg(F.min("date")).first()[0] == dt.date(2023, 12, 11) and "Join" not in plans[0]
+
+
+def test_neighbours_values_are_not_kept_as_a_row_for_every_day(spark, monkeypatch):
+    kept, kind = [], type(spark.range(0))
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df, eager=True: kept.append(checkpoint(df, eager)) or kept[-1])
+    places = spark.range(8).selectExpr("concat('s', id) station_id", "cast(40 + id as double) latitude", "cast(id as double) longitude")
+    values = places.crossJoin(spark.range(2000)).selectExpr("station_id", "date_add(date'2020-01-01', cast(id as int)) date", "latitude + id % 7 temp_mean")
+    rows = neighbour_estimates(values, places).where("used = 5 and abs(value - expected) < 1e-6 and not is_suspect").count()
+    assert rows == 16_000 and max(df.count() for df in kept) < 1000
